@@ -143,7 +143,7 @@ def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = topic_backfill.daily_summary_of_trips(_trips_table(spark, data_dir))
     path = new_work_dir(spark, "daily-trip-summary")
     topic_backfill.write_daily_summary(summary, path)
-    return spark.read.parquet(path).select(
+    return spark.read.schema(summary.schema).parquet(path).select(
         "date", "average_trip_duration_seconds", "trip_count", "top_start_station",
         "top_start_trip_count", "top_3_stations")
 

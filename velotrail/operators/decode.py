@@ -169,13 +169,18 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     is_object = F.try_variant_get(F.col("_v"), "$", "map<string,variant>").isNotNull()
     ev = F.try_variant_get(F.col("_v"), "$.event_id", "variant")
     ev_is_int = F.schema_of_variant(ev) == F.lit("BIGINT")
-    fields = payload_fields(F.col("_v"))
-    return (computed_once(p.filter(is_object), "_p", fields)
+    # The VARIANT form normalises numbers (179.0 reads back as 179); the
+    # JSON reader writes a number field back as its JSON text, so the raw
+    # field text comes from there once the value is known to be valid JSON.
+    texts = F.from_json("value", f"struct<payload:{_PAYLOAD_TYPE}>", {"allowSingleQuotes": "false"})
+    payload_is_object = payload_fields(F.col("_v")).isNotNull()
+    return (computed_once(p.filter(is_object), "_j", texts)
+            .withColumn("_p", F.when(payload_is_object, F.col("_j.payload")))
             .select(
                 *RECORD_KEY,
                 F.when(ev_is_int, F.try_variant_get(ev, "$", "bigint")).alias("event_id"),
                 F.try_variant_get(F.col("_v"), "$.timestamp", "string").alias("timestamp"),
-                F.col("_p").isNotNull().alias("payload_present"),
+                payload_is_object.alias("payload_present"),
                 F.col("_p.start_time").alias("start_time"),
                 F.col("_p.from_station_name").alias("from_station_name"),
                 F.col("_p.to_station_name").alias("to_station_name"),
