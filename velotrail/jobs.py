@@ -17,6 +17,8 @@ from velotrail.plans import csv_backfill, topic_backfill
 from velotrail.sources import tables
 from velotrail.sources.topics import read_topic_export, topic_records
 from velotrail.session import new_work_dir
+from velotrail.streaming import clean_trips, daily_metrics
+from velotrail.streaming.sources import exported_records_stream
 
 INPUT_TOPIC = "Topic1"
 
@@ -271,3 +273,63 @@ def customers_lakehouse_table(spark: SparkSession, data_dir: str, catalog: str =
         return tables.run_customers_script(spark, _customer_rows(spark, data_dir), catalog=catalog,
                                            table_format="iceberg")
     return customers_table_script(spark, data_dir)
+
+
+# -- streams ------------------------------------------------------------------------
+
+_ONCE = {"availableNow": True}
+
+
+def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exported_records_stream(spark, data_dir, "trip_messages.parquet")
+
+
+def run_daily_metrics_stream(spark: SparkSession, records: DataFrame,
+                             metrics: tuple[str, ...] = daily_metrics.METRICS,
+                             work_dir: str | None = None) -> str:
+    """Run the daily metrics stream over what ``records`` holds now; returns its folder."""
+    work_dir = work_dir or new_work_dir(spark, "daily-metrics-stream")
+    query = daily_metrics.start_daily_metrics_stream(
+        records, work_dir, f"{work_dir}/checkpoint", metrics=metrics, trigger=_ONCE)
+    query.awaitTermination()
+    return work_dir
+
+
+def daily_trip_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming job over the input topic: closed days on four result topics."""
+    return daily_metrics.published_messages(spark, run_daily_metrics_stream(spark, _message_stream(spark, data_dir)))
+
+
+def _single_metric_stream(spark: SparkSession, data_dir: str, metric: str, columns: list[str]) -> DataFrame:
+    work_dir = run_daily_metrics_stream(spark, _message_stream(spark, data_dir), (metric,))
+    return daily_metrics.closed_day_results(spark, work_dir, columns)
+
+
+def stream_daily_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_metric_stream(spark, data_dir, "avg_duration",
+                                 ["date", "average_trip_duration_seconds", "trip_count"])
+
+
+def stream_daily_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_metric_stream(spark, data_dir, "trip_count", ["date", "trip_count"])
+
+
+def stream_daily_top_start_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _single_metric_stream(spark, data_dir, "top_start_station",
+                                 ["date", "top_start_station", "top_start_trip_count"])
+    return rows.select("date", F.col("top_start_station").alias("station"),
+                       F.col("top_start_trip_count").alias("trip_count"))
+
+
+def stream_daily_top3_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single_metric_stream(spark, data_dir, "top3_stations", ["date", "top_3_stations"])
+
+
+def stream_clean_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the input topic into a validated-trips table and a quarantine."""
+    work_dir = new_work_dir(spark, "clean-trips-stream")
+    query = clean_trips.start_clean_trips_stream(
+        _message_stream(spark, data_dir), f"{work_dir}/trips", f"{work_dir}/quarantine",
+        f"{work_dir}/checkpoint", trigger=_ONCE)
+    query.awaitTermination()
+    return clean_trips.read_clean_trips(spark, f"{work_dir}/trips")

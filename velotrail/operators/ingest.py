@@ -30,7 +30,7 @@ def format_stamp(moment: datetime | None = None) -> str:
 
 def number_in_file_order(rows: DataFrame) -> DataFrame:
     """``event_id`` = 1-based position of each row in file order."""
-    return number_rows(rows, FILE_ORDER, "event_id")
+    return number_rows(rows, ["source_file"], "row_no", "event_id")
 
 
 def first_n(numbered: DataFrame, max_records: int) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrail.functions import day_index
+from velotrail.functions.timeparse import MICROS_PER_DAY
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -96,12 +97,20 @@ def day_closings(trips: DataFrame, order: ArrivalOrder = TOPIC_ORDER,
 
 
 def mark_late(trips: DataFrame, order: ArrivalOrder = TOPIC_ORDER,
-              grace_seconds: float = 0.0) -> DataFrame:
-    """Trips with a boolean ``late``, the internal ``day_idx`` and ``close_pos``."""
+              grace_seconds: float = 0.0, prior_clock_micros: int | None = None) -> DataFrame:
+    """Trips with a boolean ``late``, the internal ``day_idx`` and ``close_pos``.
+
+    ``prior_clock_micros`` is the latest event time (epoch microseconds) of
+    trips that arrived before all of these -- a stream's clock from earlier
+    micro-batches; a trip whose day that clock already closed is late too.
+    """
     closings = day_closings(trips, order, grace_seconds)
     with_idx = trips.withColumn("day_idx", day_index(F.col("event_time")))
     joined = with_idx.join(closings, "day_idx", "left")
     late = F.coalesce(order.position() > F.col("close_pos"), F.lit(False))
+    if prior_clock_micros is not None:
+        bound = (F.col("day_idx") + F.lit(1)) * F.lit(MICROS_PER_DAY) + F.lit(grace_micros(grace_seconds))
+        late = late | (F.lit(prior_clock_micros) >= bound)
     return joined.withColumn("late", late)
 
 

@@ -1,38 +1,42 @@
 """Gap-free row numbering in a total order, without a single-partition window.
 
-``row_number()`` over an unpartitioned window moves every row into one task.
-Here the rows are range-partitioned on the order columns (the sampled bounds
-split a hot file or key across tasks), sorted inside each partition, and each
-row takes its local index from ``monotonically_increasing_id`` (partition
-index in the upper bits, row index in the lower 33).  Per-partition counts --
-one row per partition, a proven small bound -- give each partition its
-offset by a prefix sum, broadcast back to the rows.
-
-The order columns must identify a row, so that the order, and with it every
-id, is the same when a lost partition is recomputed.
+``row_number()`` over an unpartitioned window moves every row into one task,
+and ids from ``monotonically_increasing_id`` have gaps and depend on how the
+rows happen to be partitioned.  Here the order is ``group_cols`` then an
+integer sequence column that is unique within a group (a row's number within
+its file, say), and the rows are cut into blocks of ``block_size`` sequence
+values:
+
+* a row's rank inside its block comes from a window partitioned by
+  (group, block) -- a block holds at most ``block_size`` rows however large
+  one group (one hot file) is;
+* per-block counts, one row per block, get their offsets from a prefix sum
+  over that small table, which is broadcast back to the rows.
+
+Every step is deterministic (no sampling, no partition-dependent ids), so a
+recomputed partition after a lost executor gets the same ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
-
-_LOCAL_BITS = 33
-
-
-def number_rows(df: DataFrame, order_cols: list[str], id_col: str = "event_id",
-                num_partitions: int | None = None) -> DataFrame:
-    """Add ``id_col`` = 1-based position of each row in ``order_cols`` order."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    tagged = ranged.select("*", F.spark_partition_id().alias("_pid"),
-                           F.monotonically_increasing_id().alias("_mono"))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS)
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(id_col, (F.col("_off") + local + F.lit(1)).cast("bigint"))
-            .drop("_pid", "_mono", "_off"))
+
+DEFAULT_BLOCK = 1 << 20
+
+
+def number_rows(df: DataFrame, group_cols: list[str], seq_col: str, id_col: str = "event_id",
+                block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``id_col`` = 1-based position of each row in (group_cols, seq_col) order."""
+    block = F.expr(f"`{seq_col}` div {int(block_size)}").alias("_block")
+    keyed = df.select("*", block)
+    keys = [*group_cols, "_block"]
+    in_block = Window.partitionBy(*keys).orderBy(seq_col)
+    ranked = keyed.withColumn("_rank", F.row_number().over(in_block))
+    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per block: the prefix sum's single partition stays small.
+    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (ranked.join(F.broadcast(offsets), keys)
+            .withColumn(id_col, (F.col("_off") + F.col("_rank")).cast("bigint"))
+            .drop("_block", "_rank", "_off"))

@@ -38,15 +38,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, state and side tables live under it, so that a lost
-    executor or a restarted job finds them again.  Raises when it is unset:
-    a machine-local fallback would not survive on a cluster.
+    executor or a restarted job finds them again.  When the session names no
+    checkpoint folder, a ``_checkpoints`` folder in the session's warehouse
+    (the storage the cluster already shares for tables) is used and set as the
+    session's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -2,15 +2,16 @@
 
 The CSV dialect is standard: a header line, commas, double quotes with
 doubled quotes inside, UTF-8.  Cells keep their text exactly -- no trimming,
-no type inference; an empty quoted cell reads as "" and an absent cell as
-null.  Quoted cells may hold line breaks, so files are read whole
+no type inference.  A quoted empty cell (``""``) reads as the empty string;
+an unquoted empty cell or a cell missing from a short line reads as null,
+which is also how Spark's CSV writer writes the two.  Quoted cells may hold line breaks, so files are read whole
 (``multiLine``) by default; pass ``multi_line=False`` for faster, splittable
 reads of files known to have none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,20 +30,37 @@ CSV_OPTIONS = {
 }
 
 
+# Spark reads both kinds of empty cell as null when the null marker is the
+# empty string; a quoted empty cell is read as this marker instead and then
+# turned back into "".
+QUOTED_EMPTY = "\u0000"
+
+
 def csv_reader(spark: SparkSession, multi_line: bool = True):
-    return spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+    return (spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).option("emptyValue", QUOTED_EMPTY)
+            .option("multiLine", str(multi_line).lower()))
+
+
+def restore_empty_cells(df: DataFrame) -> DataFrame:
+    """Turn the quoted-empty marker back into the empty string."""
+    return df.select(*[
+        F.when(F.col(c) == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(F.col(c)).alias(c)
+        if c in CSV_COLUMNS else F.col(c) for c in df.columns])
 
 
-def number_within_files(raw: DataFrame) -> DataFrame:
+def number_within_files(raw: DataFrame, file_name: Column | None = None,
+                        split_start: Column | None = None) -> DataFrame:
     """Add ``source_file`` (the file name) and ``row_no`` (1-based, in file order).
 
     Rows of one file split are contiguous and in file order, so a row's place
     is the rows of the file's earlier splits plus its index inside its split.
     Split sizes come from a small per-split table (one row per split).  Both
     passes read the same splits in the same order, so the ids agree.
+    ``file_name`` and ``split_start`` default to the file metadata columns.
     """
-    tagged = raw.select("*", F.col("_metadata.file_name").alias("source_file"),
-                        F.col("_metadata.file_block_start").alias("_block"),
+    file_name = F.col("_metadata.file_name") if file_name is None else file_name
+    split_start = F.col("_metadata.file_block_start") if split_start is None else split_start
+    tagged = raw.select("*", file_name.alias("source_file"), split_start.alias("_block"),
                         F.monotonically_increasing_id().alias("_mono"))
     splits = tagged.groupBy("source_file", "_block").agg(
         F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -60,7 +78,7 @@ def read_trip_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     Fails when the path does not exist.  Copies of the header line inside a
     file and repeated lines stay ordinary rows.
     """
-    return number_within_files(csv_reader(spark, multi_line).csv(path))
+    return restore_empty_cells(number_within_files(csv_reader(spark, multi_line).csv(path)))
 
 
 def write_trip_csv(rows: DataFrame, path: str) -> None:
