@@ -157,24 +157,33 @@ class DailyMetricsBatches:
         try:
             trips = trips_of(decoded)
             prior = self.clock_before(spark, batch_id)
-            kept = (lateness.mark_late(trips, lateness.TOPIC_ORDER, self.grace_seconds, prior)
-                    .filter(~F.col("late")))
-            write_batch(self._partials(kept), self.partials_path, batch_id, ("day",))
-            newest = trips.agg(F.max(F.unix_micros("event_time"))).first()[0]
+            # One pass decodes the batch into the cache and gives its size and clock.
+            n_trips, newest = trips.agg(F.count(F.lit(1)), F.max(F.unix_micros("event_time"))).first()
+            if n_trips:
+                kept = (lateness.mark_late(trips, lateness.TOPIC_ORDER, self.grace_seconds, prior)
+                        .filter(~F.col("late")))
+                # Partials are small per-day aggregates: one file per day and batch.
+                write_batch(self._partials(kept).repartition("day"), self.partials_path, batch_id, ("day",))
             known = [x for x in (prior, newest) if x is not None]
             clock = max(known) if known else None
             if clock is not None and (prior is None or clock > prior):
                 hi = _closed_before(clock, self.grace_seconds)
                 lo = None if prior is None else _closed_before(prior, self.grace_seconds)
                 if lo is None or lo < hi:
-                    summary = self.closed_summary(spark, batch_id, lo, hi)
-                    write_batch(summary, self.summary_path, batch_id)
-                    write_batch(self.messages(summary), self.messages_path, batch_id)
-            clock_row = spark.createDataFrame([(clock,)], "stream_time_micros long")
-            write_batch(clock_row, self.clock_path, batch_id)
+                    self._publish(spark, batch_id, lo, hi)
+            write_batch(spark.createDataFrame([(clock,)], "stream_time_micros long").coalesce(1),
+                        self.clock_path, batch_id)
         finally:
             decoded.unpersist()
 
+    def _publish(self, spark: SparkSession, batch_id: int, lo: str | None, hi: str) -> None:
+        summary = self.closed_summary(spark, batch_id, lo, hi).coalesce(1).persist()
+        try:
+            write_batch(summary, self.summary_path, batch_id)
+            write_batch(self.messages(summary).coalesce(1), self.messages_path, batch_id)
+        finally:
+            summary.unpersist()
+
 
 def _closed_before(clock_micros: int, grace_seconds: float) -> str:
     """The first day not yet closed by ``clock``: days before it are closed.
