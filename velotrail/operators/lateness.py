@@ -83,13 +83,20 @@ def day_closings(trips: DataFrame, order: ArrivalOrder = TOPIC_ORDER,
     Columns ``day_idx`` (days since 1970-01-01) and ``close_pos``; days that
     are never closed are absent.  The result has at most one row per day.
     """
-    keyed = trips.select("*", day_index(F.col("event_time")).alias("day_idx"),
-                         day_index(F.col("event_time"), grace_micros(grace_seconds)).alias("closer_idx"))
-    per_day = order.first(keyed, ["day_idx", "closer_idx"])
-    pos_type = per_day.schema["first_pos"].dataType
-    days = (per_day.select(F.col("day_idx").alias("idx"), F.lit(None).cast(pos_type).alias("first_pos"))
-            .unionByName(per_day.select(F.col("closer_idx").alias("idx"), "first_pos"))
-            .groupBy("idx").agg(F.min("first_pos").alias("first_pos")))
+    shift = grace_micros(grace_seconds)
+    if shift == 0:
+        # Without grace a trip's shifted day is its own day: one row per day.
+        keyed = trips.select("*", day_index(F.col("event_time")).alias("idx"))
+        days = order.first(keyed, ["idx"])
+    else:
+        keyed = trips.select("*", day_index(F.col("event_time")).alias("day_idx"),
+                             day_index(F.col("event_time"), shift).alias("closer_idx"))
+        per_day = order.first(keyed, ["day_idx", "closer_idx"])
+        pos_type = per_day.schema["first_pos"].dataType
+        # Every trip day needs a row, closer or not; closers carry positions.
+        days = (per_day.select(F.col("day_idx").alias("idx"), F.lit(None).cast(pos_type).alias("first_pos"))
+                .unionByName(per_day.select(F.col("closer_idx").alias("idx"), "first_pos"))
+                .groupBy("idx").agg(F.min("first_pos").alias("first_pos")))
     # One row per calendar day: the window's single partition is tiny.
     later = Window.orderBy(F.col("idx").desc()).rowsBetween(Window.unboundedPreceding, -1)
     return (days.select(F.col("idx").alias("day_idx"), F.min("first_pos").over(later).alias("close_pos"))

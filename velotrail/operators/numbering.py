@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK = 1 << 20
+DEFAULT_BLOCK = 1 << 17
 
 
 def number_rows(df: DataFrame, group_cols: list[str], seq_col: str, id_col: str = "event_id",

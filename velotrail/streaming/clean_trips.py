@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from velotrail.operators.decode import TRIP_COLUMNS, classify_records, rejects_of, trips_of
+from velotrail.operators.decode import TRIP_COLUMNS, rejects_of, trips_of
 from velotrail.streaming.batch_state import read_table, write_batch
-from velotrail.streaming.daily_metrics import topic_record_stream
+from velotrail.streaming.daily_metrics import decoded_record_stream
 
 TRIPS_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts timestamp, start_time string, "
                 "tripduration double, from_station_name string, to_station_name string, "
@@ -31,7 +31,7 @@ class CleanTripsBatches:
     quarantine_path: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = classify_records(batch).distinct().persist()
+        decoded = batch.persist()
         try:
             write_batch(trips_of(decoded), self.trips_path, batch_id)
             write_batch(rejects_of(decoded), self.quarantine_path, batch_id)
@@ -42,7 +42,7 @@ class CleanTripsBatches:
 def start_clean_trips_stream(records: DataFrame, trips_path: str, quarantine_path: str, checkpoint: str,
                              topic: str = "Topic1", trigger: dict | None = None) -> StreamingQuery:
     """Start writing validated trips and rejected records of one topic."""
-    return (topic_record_stream(records, topic).writeStream
+    return (decoded_record_stream(records, topic).writeStream
             .foreachBatch(CleanTripsBatches(trips_path, quarantine_path))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "3 seconds"}))

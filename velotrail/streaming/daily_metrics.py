@@ -37,16 +37,18 @@ _PARTIAL_SCHEMA = ("kind string, station string, n long, total double, day strin
 _CLOCK_SCHEMA = "stream_time_micros long, batch_id long"
 
 
-def topic_record_stream(stream: DataFrame, topic: str = "Topic1",
-                        duplicate_horizon: str = "1 hour") -> DataFrame:
-    """Distinct records of one topic from a stream of exported or live records.
-
-    Exported copies of a record share its arrival time; Spark's streaming
-    de-duplication keeps each (partition, offset) once while its arrival time
-    is within ``duplicate_horizon`` of the newest, then evicts the state.
+def decoded_record_stream(stream: DataFrame, topic: str = "Topic1",
+                          duplicate_horizon: str = "1 hour") -> DataFrame:
+    """Distinct decoded records of one topic from a stream of exported or live records.
+
+    Decoding is stateless, so it runs first and the de-duplication state and
+    shuffle hold compact trip columns instead of JSON text.  Exported copies
+    of a record share its arrival time; Spark's streaming de-duplication keeps
+    each (partition, offset) once while its arrival time is within
+    ``duplicate_horizon`` of the newest, then evicts the state.
     """
-    return (stream.filter(F.col("topic") == F.lit(topic))
-            .select(*RECORD_KEY, "arrival_ts", "value")
+    own = stream.filter(F.col("topic") == F.lit(topic)).select(*RECORD_KEY, "arrival_ts", "value")
+    return (classify_records(own)
             .withWatermark("arrival_ts", duplicate_horizon)
             .dropDuplicatesWithinWatermark(RECORD_KEY))
 
@@ -55,6 +57,9 @@ def topic_record_stream(stream: DataFrame, topic: str = "Topic1",
 class DailyMetricsBatches:
     """The ``foreachBatch`` handler of the daily metrics stream.
 
+    Each micro-batch holds decoded, de-duplicated records (see
+    :func:`decoded_record_stream`).
+
     ``work_dir`` holds the partial aggregates, the stream clock and the
     published results; it must sit next to the query's checkpoint.
     """
@@ -153,7 +158,7 @@ class DailyMetricsBatches:
     # -- the handler -----------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = classify_records(batch).distinct().persist()
+        decoded = batch.persist()
         try:
             trips = trips_of(decoded)
             prior = self.clock_before(spark, batch_id)
@@ -206,7 +211,7 @@ def start_daily_metrics_stream(records: DataFrame, work_dir: str, checkpoint: st
     ``{"availableNow": True}`` to process what is there and stop.
     """
     handler = DailyMetricsBatches(work_dir, grace_seconds, k, metrics, result_topics or {})
-    return (topic_record_stream(records, topic).writeStream
+    return (decoded_record_stream(records, topic).writeStream
             .foreachBatch(handler)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "3 seconds"}))
