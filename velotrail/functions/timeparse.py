@@ -15,6 +15,17 @@ START_TIME_PATTERN = (
 MICROS_PER_DAY = 86_400_000_000
 
 
+def start_time_value(c: Column) -> Column:
+    """Cast text of the accepted shape to a UTC TIMESTAMP (null for a date that
+    does not exist); the caller has checked the shape."""
+    canonical = F.concat(
+        F.substring(c, 1, 10), F.lit("T"), F.substring(c, 12, 5),
+        F.when(F.length(c) == 16, F.lit(":00")).otherwise(F.substring(c, 17, 32)),
+        F.lit("Z"),
+    )
+    return canonical.try_cast("timestamp")
+
+
 def parse_start_time(c: Column) -> Column:
     """The start time as a UTC TIMESTAMP, or null when it is not a valid time.
 
@@ -23,12 +34,7 @@ def parse_start_time(c: Column) -> Column:
     are rejected like malformed ones.  Fractions beyond microseconds are
     truncated by the cast; the day never changes.
     """
-    canonical = F.concat(
-        F.substring(c, 1, 10), F.lit("T"), F.substring(c, 12, 5),
-        F.when(F.length(c) == 16, F.lit(":00")).otherwise(F.substring(c, 17, 32)),
-        F.lit("Z"),
-    )
-    ts = F.when(c.rlike(START_TIME_PATTERN), canonical.try_cast("timestamp"))
+    ts = F.when(c.rlike(START_TIME_PATTERN), start_time_value(c))
     return F.when(F.unix_micros(ts) >= 0, ts)
 
 

@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotrail.functions import (
-    is_blank, is_decimal_literal, lenient_double, parse_start_time, start_day, text_or_empty,
+    START_TIME_PATTERN, is_blank, is_decimal_literal, start_day, text_or_empty,
 )
+from velotrail.functions.numbers import decimal_literal_value
+from velotrail.functions.timeparse import start_time_value
 from velotrail.sources.topics import RECORD_KEY
 
 # Outcomes of a record that yields no trip, in the order they are tested.
@@ -57,30 +59,43 @@ def payload_fields(v: Column) -> Column:
     return F.try_variant_get(v, "$.payload", _PAYLOAD_TYPE)
 
 
-def classify_trip_fields(start_time: Column, tripduration: Column, origin: Column,
-                         destination: Column) -> list[Column]:
-    """Trip columns from raw payload text, plus ``blank_fields`` and ``ok_time``."""
-    st, fr, to = text_or_empty(start_time), text_or_empty(origin), text_or_empty(destination)
+def with_trip_fields(df: DataFrame, start_time: Column, tripduration: Column, origin: Column,
+                     destination: Column) -> DataFrame:
+    """Add the trip columns from raw payload text, with ``blank_fields`` and duration flags.
+
+    Each regex test and cast runs once per row: the steps are separated by
+    one-element generators, so neither common sub-expressions nor pushed-down
+    filters evaluate them twice.
+    """
+    texts = computed_once(df, "_t", F.struct(
+        text_or_empty(start_time).alias("st"), text_or_empty(origin).alias("fr"),
+        text_or_empty(destination).alias("to"), tripduration.alias("dur")))
+    checks = computed_once(texts, "_c", F.struct(
+        is_blank(F.col("_t.st")).alias("st_blank"), is_blank(F.col("_t.fr")).alias("fr_blank"),
+        is_blank(F.col("_t.to")).alias("to_blank"),
+        F.col("_t.st").rlike(START_TIME_PATTERN).alias("st_shape"),
+        F.coalesce(is_decimal_literal(F.col("_t.dur")), F.lit(False)).alias("dur_literal"),
+        F.coalesce(is_decimal_literal(F.regexp_replace(F.col("_t.dur"), ",", "")), F.lit(False))
+        .alias("dur_literal_without_commas")))
+    typed = computed_once(checks, "_v2", F.struct(
+        F.when(F.col("_c.st_shape"), start_time_value(F.col("_t.st"))).alias("ts"),
+        F.when(F.col("_c.dur_literal"), decimal_literal_value(F.col("_t.dur"))).alias("dur")))
     blanks = F.array_compact(F.array(
-        F.when(is_blank(st), F.lit("start_time")),
-        F.when(is_blank(fr), F.lit("from_station_name")),
-        F.when(is_blank(to), F.lit("to_station_name")),
-    ))
-    event_time = parse_start_time(st)
-    return [
-        st.alias("start_time"),
-        lenient_double(tripduration).alias("tripduration"),
-        fr.alias("from_station_name"),
-        to.alias("to_station_name"),
-        event_time.alias("event_time"),
-        start_day(st).alias("day"),
+        F.when(F.col("_c.st_blank"), F.lit("start_time")),
+        F.when(F.col("_c.fr_blank"), F.lit("from_station_name")),
+        F.when(F.col("_c.to_blank"), F.lit("to_station_name"))))
+    return typed.select(
+        *[c for c in df.columns],
+        F.col("_t.st").alias("start_time"),
+        F.coalesce(F.col("_v2.dur"), F.lit(0.0)).alias("tripduration"),
+        F.col("_t.fr").alias("from_station_name"),
+        F.col("_t.to").alias("to_station_name"),
+        F.when(F.unix_micros(F.col("_v2.ts")) >= 0, F.col("_v2.ts")).alias("event_time"),
+        start_day(F.col("_t.st")).alias("day"),
         blanks.alias("blank_fields"),
-        (tripduration.isNull() | ~F.coalesce(is_decimal_literal(tripduration), F.lit(False)))
-        .alias("duration_unparsed"),
-        (tripduration.isNotNull() & ~F.coalesce(is_decimal_literal(tripduration), F.lit(False))
-         & F.coalesce(is_decimal_literal(F.regexp_replace(tripduration, ",", "")), F.lit(False)))
-        .alias("duration_grouped"),
-    ]
+        (~F.col("_c.dur_literal")).alias("duration_unparsed"),
+        (~F.col("_c.dur_literal") & F.col("_c.dur_literal_without_commas")).alias("duration_grouped"),
+    )
 
 
 def classify_records(records: DataFrame) -> DataFrame:
@@ -92,15 +107,10 @@ def classify_records(records: DataFrame) -> DataFrame:
     rejected records so that shuffles downstream stay compact.
     """
     p = computed_once(_parsed(records), "_p", payload_fields(F.col("_v")))
-    fields = p.select(
-        *RECORD_KEY, "arrival_ts", "value",
-        F.inline(F.array(F.struct(
-            F.col("_v").isNull().alias("_bad_json"),
-            F.col("_p").isNull().alias("_no_payload"),
-            *classify_trip_fields(F.col("_p.start_time"), F.col("_p.tripduration"),
-                                  F.col("_p.from_station_name"), F.col("_p.to_station_name")),
-        ))),
-    )
+    flagged = p.select(*RECORD_KEY, "arrival_ts", "value", "_p",
+                       F.col("_v").isNull().alias("_bad_json"), F.col("_p").isNull().alias("_no_payload"))
+    fields = with_trip_fields(flagged, F.col("_p.start_time"), F.col("_p.tripduration"),
+                              F.col("_p.from_station_name"), F.col("_p.to_station_name")).drop("_p")
     reason = (F.when(F.col("_bad_json"), F.lit("invalid_json"))
               .when(F.col("_no_payload"), F.lit("missing_payload"))
               .when(F.size("blank_fields") > 0, F.lit("blank_field"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrail.operators import daily, lateness
-from velotrail.operators.decode import classify_trip_fields
+from velotrail.operators.decode import with_trip_fields
 from velotrail.operators.ingest import number_in_file_order
 from velotrail.plans.topic_backfill import materialize
 
@@ -22,11 +22,12 @@ FILE_ORDER = lateness.column_order("event_id")
 
 def classify_rows(numbered: DataFrame) -> DataFrame:
     """Trip columns and ``reason`` (null, blank_field or bad_start_time) per row."""
-    fields = numbered.select(
-        "source_file", "row_no", "event_id",
-        F.inline(F.array(F.struct(*classify_trip_fields(
-            F.col("start_time"), F.col("tripduration"), F.col("from_station_name"),
-            F.col("to_station_name"))))))
+    raw = numbered.select("source_file", "row_no", "event_id",
+                          *[F.col(c).alias(f"_raw_{c}") for c in
+                            ("start_time", "tripduration", "from_station_name", "to_station_name")])
+    fields = with_trip_fields(raw, F.col("_raw_start_time"), F.col("_raw_tripduration"),
+                              F.col("_raw_from_station_name"), F.col("_raw_to_station_name"))
+    fields = fields.drop(*[c for c in fields.columns if c.startswith("_raw_")])
     reason = (F.when(F.size("blank_fields") > 0, F.lit("blank_field"))
               .when(F.col("event_time").isNull(), F.lit("bad_start_time")))
     return fields.withColumn("reason", reason)
