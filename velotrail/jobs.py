@@ -208,7 +208,7 @@ def trip_csv_ingest(spark: SparkSession, data_dir: str, max_records: int = 0,
     """Publish the CSV rows as events to both topics; returns what was written."""
     events = ingest.ingest_events(_trip_rows(spark, data_dir), stamp or ingest.format_stamp(), max_records)
     path = new_work_dir(spark, "published-events")
-    events.write.partitionBy("topic").parquet(path)
+    ingest.publish_events(events, path)
     return spark.read.parquet(path).select("topic", "key", "value")
 
 

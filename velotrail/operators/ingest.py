@@ -62,3 +62,25 @@ def ingest_events(rows: DataFrame, stamp: str, max_records: int = 0,
                   topics: tuple[str, ...] = INPUT_TOPICS) -> DataFrame:
     """The whole ingest: number, limit, wrap, encode and fan out CSV rows."""
     return fan_out(encode_events(wrap_events(first_n(number_in_file_order(rows), max_records), stamp)), topics)
+
+
+def publish_events(events: DataFrame, path: str | None = None,
+                   kafka_bootstrap_servers: str | None = None) -> int:
+    """Write (topic, key, value) events and return how many were sent.
+
+    The count is taken from what was written, after the write has finished
+    (for Kafka, Spark's producer flushes before each task ends), so it never
+    reports records that are still in flight.  Files are partitioned by topic.
+    """
+    if kafka_bootstrap_servers:
+        events = events.persist()
+        try:
+            (events.select("topic", "key", "value").write.format("kafka")
+             .option("kafka.bootstrap.servers", kafka_bootstrap_servers).save())
+            return events.count()
+        finally:
+            events.unpersist()
+    if path is None:
+        raise ValueError("give a path or Kafka servers")
+    events.write.partitionBy("topic").parquet(path)
+    return events.sparkSession.read.parquet(path).count()

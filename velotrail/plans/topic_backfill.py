@@ -58,7 +58,8 @@ def write_daily_summary(summary: DataFrame, path: str) -> None:
     """Write the daily summary as a Parquet table partitioned by date.
 
     Dynamic partition overwrite replaces only the days present, so a rerun
-    over new days leaves older days untouched.
+    over new days leaves older days untouched.  The summary has one row per
+    day, so partitioning by date before the write gives one file per day.
     """
-    (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (summary.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))

@@ -29,7 +29,7 @@ from velotrail.functions import round_half_up
 from velotrail.functions.timeparse import MICROS_PER_DAY
 from velotrail.operators import daily, lateness
 from velotrail.operators.decode import classify_records, trips_of
-from velotrail.sources.topics import RECORD_KEY
+from velotrail.sources.topics import RECORD_KEY, write_keyed_records
 from velotrail.streaming.batch_state import read_table, write_batch
 
 METRICS = ("avg_duration", "trip_count", "top_start_station", "top3_stations")
@@ -68,6 +68,7 @@ class DailyMetricsBatches:
     k: int = 3
     metrics: tuple[str, ...] = METRICS
     result_topics: dict[str, str] = field(default_factory=dict)
+    kafka_bootstrap_servers: str | None = None
 
     @property
     def partials_path(self) -> str:
@@ -182,10 +183,18 @@ class DailyMetricsBatches:
             decoded.unpersist()
 
     def _publish(self, spark: SparkSession, batch_id: int, lo: str | None, hi: str) -> None:
+        """Write the newly closed days; also send them to Kafka when configured.
+
+        The files are exactly-once per batch; Kafka delivery is at least once,
+        as a replayed batch sends its records again.
+        """
         summary = self.closed_summary(spark, batch_id, lo, hi).coalesce(1).persist()
         try:
             write_batch(summary, self.summary_path, batch_id)
-            write_batch(self.messages(summary).coalesce(1), self.messages_path, batch_id)
+            messages = self.messages(summary).coalesce(1)
+            write_batch(messages, self.messages_path, batch_id)
+            if self.kafka_bootstrap_servers:
+                write_keyed_records(messages, self.kafka_bootstrap_servers)
         finally:
             summary.unpersist()
 
@@ -204,13 +213,15 @@ def start_daily_metrics_stream(records: DataFrame, work_dir: str, checkpoint: st
                                topic: str = "Topic1", grace_seconds: float = 0.0, k: int = 3,
                                metrics: tuple[str, ...] = METRICS,
                                result_topics: dict[str, str] | None = None,
-                               trigger: dict | None = None) -> StreamingQuery:
+                               trigger: dict | None = None,
+                               kafka_bootstrap_servers: str | None = None) -> StreamingQuery:
     """Start the stream over ``records`` (a streaming DataFrame of topic records).
 
     ``trigger`` defaults to a micro-batch every 3 seconds; pass
     ``{"availableNow": True}`` to process what is there and stop.
     """
-    handler = DailyMetricsBatches(work_dir, grace_seconds, k, metrics, result_topics or {})
+    handler = DailyMetricsBatches(work_dir, grace_seconds, k, metrics, result_topics or {},
+                                  kafka_bootstrap_servers)
     return (decoded_record_stream(records, topic).writeStream
             .foreachBatch(handler)
             .option("checkpointLocation", checkpoint)
