@@ -1,34 +1,67 @@
-"""Small per-micro-batch tables that make ``foreachBatch`` writes replay-safe.
+"""Per-micro-batch state and output folders that make ``foreachBatch`` replay-safe.
 
-Every table written by a micro-batch is partitioned by ``batch_id`` and
-written with dynamic partition overwrite, so a batch that Spark replays after
-a failure rewrites exactly its own partitions.  Readers look only at batches
-before the current one (or up to it, for its own fresh writes), which ignores
-anything a failed attempt left behind.
+A micro-batch ``b`` reads the state written by batch ``b - 1`` and writes its
+own state and outputs under ``.../batch_id=b``.  Spark numbers micro-batches
+consecutively and replays a failed batch with the same id and the same
+input, so a replay overwrites exactly that batch's folders and reads the same
+earlier state.  The state is kept small (only what later batches need), and
+each batch reads one folder, so reads do not grow with the stream's age.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as the batch's own partition(s) of a Parquet table."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols, "batch_id").parquet(path))
-
-
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written yet."""
-    reader = spark.read.option("basePath", path)
-    if schema:
-        reader = reader.schema(schema)
-    try:
-        df = reader.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root}/batch_id={batch_id}"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write ``df`` as batch ``batch_id``'s folder under ``root``, replacing an earlier attempt."""
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*")
+    statuses = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in (statuses or [])]
+    earlier = [i for i in ids if i < batch_id]
+    return max(earlier) if earlier else None
+
+
+def read_previous(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame | None:
+    """The state written by the latest batch before ``batch_id``, or None at the start.
+
+    Normally that is batch ``batch_id - 1``; the folder listing is only a
+    fallback for a first batch after a gap.
+    """
+    prev = batch_id - 1
+    if prev < 0:
+        return None
+    if not _exists(spark, batch_path(root, prev)):
+        found = _latest_before(spark, root, batch_id)
+        if found is None:
+            return None
+        prev = found
+    return spark.read.schema(schema).parquet(batch_path(root, prev))
+
+
+def read_all(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
+    """Every batch's folder under ``root`` (a published output), or None if empty."""
+    if not _exists(spark, root) or _latest_before(spark, root, 1 << 62) is None:
         return None
+    return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch_id=*")
+
+
+def empty(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+

@@ -2,8 +2,8 @@
 
 Each distinct record lands in exactly one of the two tables, once: records
 are de-duplicated on their log position by Spark's streaming de-duplication,
-and each micro-batch writes its own ``batch_id`` partitions with dynamic
-overwrite, so a replayed batch replaces its earlier attempt.  Late trips are
+and each micro-batch writes its own ``batch_id`` folder of each table, so a
+replayed batch replaces its earlier attempt.  Late trips are
 kept here; lateness is decided by the jobs reading the table.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from velotrail.operators.decode import TRIP_COLUMNS, rejects_of, trips_of
-from velotrail.streaming.batch_state import read_table, write_batch
+from velotrail.streaming.batch_state import empty, read_all, write_batch
 from velotrail.streaming.daily_metrics import decoded_record_stream
 
 TRIPS_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts timestamp, start_time string, "
@@ -50,12 +50,12 @@ def start_clean_trips_stream(records: DataFrame, trips_path: str, quarantine_pat
 
 
 def read_clean_trips(spark: SparkSession, trips_path: str) -> DataFrame:
-    rows = read_table(spark, trips_path, TRIPS_SCHEMA)
-    rows = rows if rows is not None else spark.createDataFrame([], TRIPS_SCHEMA)
+    rows = read_all(spark, trips_path, TRIPS_SCHEMA)
+    rows = rows if rows is not None else empty(spark, TRIPS_SCHEMA)
     return rows.select(*TRIP_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    rows = read_table(spark, quarantine_path, QUARANTINE_SCHEMA)
-    rows = rows if rows is not None else spark.createDataFrame([], QUARANTINE_SCHEMA)
+    rows = read_all(spark, quarantine_path, QUARANTINE_SCHEMA)
+    rows = rows if rows is not None else empty(spark, QUARANTINE_SCHEMA)
     return rows.drop("batch_id")

@@ -2,8 +2,8 @@
 
 Each micro-batch numbers its rows in file order (source file, then row) and
 continues the ids of earlier batches, whose row counts are kept in a small
-per-batch table; ids therefore run without gaps or repeats across batches
-and restarts.  Events are written per batch id, so a replayed batch rewrites
+running total carried from batch to batch; ids therefore run without gaps
+or repeats across batches and restarts.  Events are written per batch id, so a replayed batch rewrites
 its own output.
 """
 
@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velotrail.operators import ingest
 from velotrail.sources.trip_csv import number_within_files, restore_empty_cells
-from velotrail.streaming.batch_state import read_table, write_batch
+from velotrail.streaming.batch_state import empty, read_all, read_previous, write_batch
 
-_COUNT_SCHEMA = "rows long, batch_id long"
+_COUNT_SCHEMA = "rows_so_far long"
 
 
 @dataclass
@@ -37,10 +37,9 @@ class CsvIngestBatches:
         return f"{self.work_dir}/events"
 
     def rows_before(self, spark: SparkSession, batch_id: int) -> int:
-        counts = read_table(spark, self.counts_path, _COUNT_SCHEMA)
-        if counts is None:
-            return 0
-        return counts.filter(F.col("batch_id") < batch_id).agg(F.sum("rows")).first()[0] or 0
+        """Rows published by all earlier batches (carried from batch to batch)."""
+        counts = read_previous(spark, self.counts_path, batch_id, _COUNT_SCHEMA)
+        return 0 if counts is None else counts.first()[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -52,7 +51,7 @@ class CsvIngestBatches:
             events = ingest.fan_out(ingest.encode_events(ingest.wrap_events(numbered, self.stamp)), self.topics)
             write_batch(events, self.events_path, batch_id)
             n = rows.count()
-            write_batch(spark.createDataFrame([(n,)], "rows long"), self.counts_path, batch_id)
+            write_batch(spark.createDataFrame([(offset + n,)], _COUNT_SCHEMA), self.counts_path, batch_id)
         finally:
             rows.unpersist()
 
@@ -71,7 +70,7 @@ def start_csv_ingest_stream(csv_rows: DataFrame, work_dir: str, checkpoint: str,
 
 
 def published_events(spark: SparkSession, work_dir: str) -> DataFrame:
-    rows = read_table(spark, f"{work_dir}/events", "topic string, key string, value string, batch_id long")
+    rows = read_all(spark, f"{work_dir}/events", "topic string, key string, value string, batch_id long")
     if rows is None:
-        return spark.createDataFrame([], "topic string, key string, value string")
+        return empty(spark, "topic string, key string, value string")
     return rows.select("topic", "key", "value")

@@ -30,11 +30,9 @@ from velotrail.functions.timeparse import MICROS_PER_DAY
 from velotrail.operators import daily, lateness
 from velotrail.operators.decode import classify_records, trips_of
 from velotrail.sources.topics import RECORD_KEY, write_keyed_records
-from velotrail.streaming.batch_state import read_table, write_batch
+from velotrail.streaming.batch_state import empty, read_all, read_previous, write_batch
 
 METRICS = ("avg_duration", "trip_count", "top_start_station", "top3_stations")
-_PARTIAL_SCHEMA = ("kind string, station string, n long, total double, day string, batch_id long")
-_CLOCK_SCHEMA = "stream_time_micros long, batch_id long"
 
 
 def decoded_record_stream(stream: DataFrame, topic: str = "Topic1",
@@ -58,10 +56,11 @@ class DailyMetricsBatches:
     """The ``foreachBatch`` handler of the daily metrics stream.
 
     Each micro-batch holds decoded, de-duplicated records (see
-    :func:`decoded_record_stream`).
-
-    ``work_dir`` holds the partial aggregates, the stream clock and the
-    published results; it must sit next to the query's checkpoint.
+    :func:`decoded_record_stream`).  The state carried from batch to batch is
+    the stream clock (latest event time so far) and the partial aggregates of
+    the days still open -- per day (count, duration sum), per (day, start
+    station) and per (day, station) -- so it stays as small as the open days.
+    ``work_dir`` holds the state and the published results.
     """
     work_dir: str
     grace_seconds: float = 0.0
@@ -71,12 +70,8 @@ class DailyMetricsBatches:
     kafka_bootstrap_servers: str | None = None
 
     @property
-    def partials_path(self) -> str:
-        return f"{self.work_dir}/partials"
-
-    @property
-    def clock_path(self) -> str:
-        return f"{self.work_dir}/clock"
+    def state_path(self) -> str:
+        return f"{self.work_dir}/state"
 
     @property
     def summary_path(self) -> str:
@@ -86,14 +81,6 @@ class DailyMetricsBatches:
     def messages_path(self) -> str:
         return f"{self.work_dir}/messages"
 
-    # -- state ---------------------------------------------------------------
-    def clock_before(self, spark: SparkSession, batch_id: int) -> int | None:
-        clock = read_table(spark, self.clock_path, _CLOCK_SCHEMA)
-        if clock is None:
-            return None
-        row = clock.filter(F.col("batch_id") < batch_id).agg(F.max("stream_time_micros")).first()
-        return row[0]
-
     def _partials(self, kept: DataFrame) -> DataFrame:
         parts = []
         if {"avg_duration", "trip_count"} & set(self.metrics):
@@ -112,34 +99,28 @@ class DailyMetricsBatches:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out.select("kind", "station", F.col("n").cast("long"), "total", "day")
+        return out.select("kind", "day", "station", F.col("n").cast("long"), "total")
 
     # -- results ---------------------------------------------------------------
-    def closed_summary(self, spark: SparkSession, batch_id: int, lo_day: str | None,
-                       hi_day: str) -> DataFrame:
-        """Final results of the days in ``[lo_day, hi_day)`` from all partials."""
-        partials = read_table(spark, self.partials_path, _PARTIAL_SCHEMA)
-        cond = (F.col("batch_id") <= batch_id) & (F.col("day") < hi_day)
-        if lo_day is not None:
-            cond &= F.col("day") >= lo_day
-        p = partials.filter(cond)
+    def closed_summary(self, partials: DataFrame) -> DataFrame:
+        """Final results of the days whose partials are given."""
+        p = partials
         days = None
         if {"avg_duration", "trip_count"} & set(self.metrics):
-            trips = (p.filter(F.col("kind") == "trip").groupBy("day")
-                     .agg(F.sum("n").alias("trip_count"), F.sum("total").alias("_sum")))
+            trips = p.filter(F.col("kind") == "trip")
             days = trips.select(F.col("day").alias("date"),
-                                round_half_up(F.col("_sum") / F.col("trip_count")).alias("average_trip_duration_seconds"),
-                                F.col("trip_count").cast("bigint"))
+                                round_half_up(F.col("total") / F.col("n")).alias("average_trip_duration_seconds"),
+                                F.col("n").cast("bigint").alias("trip_count"))
         if "top_start_station" in self.metrics:
-            dep = (p.filter(F.col("kind") == "dep").groupBy("day", "station")
-                   .agg(F.sum("n").cast("bigint").alias("trip_count")).withColumnRenamed("day", "date"))
+            dep = p.filter(F.col("kind") == "dep").select(
+                F.col("day").alias("date"), "station", F.col("n").cast("bigint").alias("trip_count"))
             top = daily.top_start_station(dep).select(
                 "date", F.col("station").alias("top_start_station"),
                 F.col("trip_count").alias("top_start_trip_count"))
             days = top if days is None else days.join(top, "date")
         if "top3_stations" in self.metrics:
-            act = (p.filter(F.col("kind") == "act").groupBy("day", "station")
-                   .agg(F.sum("n").cast("bigint").alias("trip_count")).withColumnRenamed("day", "date"))
+            act = p.filter(F.col("kind") == "act").select(
+                F.col("day").alias("date"), "station", F.col("n").cast("bigint").alias("trip_count"))
             top3 = daily.top_stations_array(daily.top_k_stations(act, self.k))
             days = top3 if days is None else days.join(top3, "date")
         return days
@@ -162,33 +143,45 @@ class DailyMetricsBatches:
         decoded = batch.persist()
         try:
             trips = trips_of(decoded)
-            prior = self.clock_before(spark, batch_id)
+            prior_state = read_previous(spark, self.state_path, batch_id, _STATE_SCHEMA)
+            if prior_state is None:
+                prior_state, prior = empty(spark, _STATE_SCHEMA), None
+            else:
+                prior_state = prior_state.persist()
+                prior = prior_state.filter(F.col("kind") == "clock").agg(F.max("n")).first()[0]
             # One pass decodes the batch into the cache and gives its size and clock.
             n_trips, newest = trips.agg(F.count(F.lit(1)), F.max(F.unix_micros("event_time"))).first()
+            partials = prior_state.filter(F.col("kind") != "clock")
             if n_trips:
                 kept = (lateness.mark_late(trips, lateness.TOPIC_ORDER, self.grace_seconds, prior)
                         .filter(~F.col("late")))
-                # Partials are small per-day aggregates: one file per day and batch.
-                write_batch(self._partials(kept).repartition("day"), self.partials_path, batch_id, ("day",))
+                merged = (partials.unionByName(self._partials(kept))
+                          .groupBy("kind", "day", "station")
+                          .agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+            else:
+                merged = partials
+            merged = merged.persist()
             known = [x for x in (prior, newest) if x is not None]
             clock = max(known) if known else None
-            if clock is not None and (prior is None or clock > prior):
-                hi = _closed_before(clock, self.grace_seconds)
-                lo = None if prior is None else _closed_before(prior, self.grace_seconds)
-                if lo is None or lo < hi:
-                    self._publish(spark, batch_id, lo, hi)
-            write_batch(spark.createDataFrame([(clock,)], "stream_time_micros long").coalesce(1),
-                        self.clock_path, batch_id)
+            open_from = None if clock is None else _closed_before(clock, self.grace_seconds)
+            if open_from is not None:
+                closing = merged.filter(F.col("day") < open_from)
+                self._publish(closing, batch_id)
+                merged = merged.filter(F.col("day") >= open_from)
+            clock_row = spark.createDataFrame([("clock", None, None, clock, None)], _STATE_SCHEMA)
+            write_batch(merged.unionByName(clock_row).coalesce(1), self.state_path, batch_id)
+            merged.unpersist()
+            prior_state.unpersist()
         finally:
             decoded.unpersist()
 
-    def _publish(self, spark: SparkSession, batch_id: int, lo: str | None, hi: str) -> None:
+    def _publish(self, closing: DataFrame, batch_id: int) -> None:
         """Write the newly closed days; also send them to Kafka when configured.
 
-        The files are exactly-once per batch; Kafka delivery is at least once,
-        as a replayed batch sends its records again.
+        The files are replaced when a batch is replayed; Kafka delivery is at
+        least once, as a replayed batch sends its records again.
         """
-        summary = self.closed_summary(spark, batch_id, lo, hi).coalesce(1).persist()
+        summary = self.closed_summary(closing).coalesce(1).persist()
         try:
             write_batch(summary, self.summary_path, batch_id)
             messages = self.messages(summary).coalesce(1)
@@ -199,6 +192,9 @@ class DailyMetricsBatches:
             summary.unpersist()
 
 
+_STATE_SCHEMA = "kind string, day string, station string, n long, total double"
+
+
 def _closed_before(clock_micros: int, grace_seconds: float) -> str:
     """The first day not yet closed by ``clock``: days before it are closed.
 
@@ -231,9 +227,9 @@ def start_daily_metrics_stream(records: DataFrame, work_dir: str, checkpoint: st
 
 def published_messages(spark: SparkSession, work_dir: str) -> DataFrame:
     """Everything the stream published so far, as (topic, key, value)."""
-    msgs = read_table(spark, f"{work_dir}/messages", "topic string, key string, value string, batch_id long")
+    msgs = read_all(spark, f"{work_dir}/messages", "topic string, key string, value string, batch_id long")
     if msgs is None:
-        return spark.createDataFrame([], "topic string, key string, value string")
+        return empty(spark, "topic string, key string, value string")
     return msgs.select("topic", "key", "value")
 
 
@@ -244,7 +240,7 @@ SUMMARY_SCHEMA = ("date string, average_trip_duration_seconds double, trip_count
 
 def closed_day_results(spark: SparkSession, work_dir: str, columns: list[str]) -> DataFrame:
     """The typed per-day results the stream emitted, with the given columns."""
-    rows = read_table(spark, f"{work_dir}/closed_days")
+    rows = read_all(spark, f"{work_dir}/closed_days", SUMMARY_SCHEMA)
     if rows is None:
-        rows = spark.createDataFrame([], SUMMARY_SCHEMA)
+        rows = empty(spark, SUMMARY_SCHEMA)
     return rows.select(*columns)
