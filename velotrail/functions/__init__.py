@@ -5,15 +5,14 @@ whole-stage code generation; none needs a Python UDF.
 """
 
 from velotrail.functions.numbers import (
-    DECIMAL_LITERAL, is_decimal_literal, lenient_double, round_half_up,
+    DECIMAL_LITERAL, decimal_literal_value, is_decimal_literal, round_half_up,
 )
 from velotrail.functions.text import BLANK_PATTERN, is_blank, text_or_empty
 from velotrail.functions.timeparse import (
-    START_TIME_PATTERN, day_index, parse_start_time, start_day,
+    START_TIME_PATTERN, day_index, start_day, start_time_value,
 )
 
 __all__ = [
-    "BLANK_PATTERN", "DECIMAL_LITERAL", "START_TIME_PATTERN", "day_index", "is_blank",
-    "is_decimal_literal", "lenient_double", "parse_start_time", "round_half_up",
-    "start_day", "text_or_empty",
+    "BLANK_PATTERN", "DECIMAL_LITERAL", "START_TIME_PATTERN", "day_index", "decimal_literal_value",
+    "is_blank", "is_decimal_literal", "round_half_up", "start_day", "start_time_value", "text_or_empty",
 ]

@@ -24,15 +24,6 @@ def decimal_literal_value(c: Column) -> Column:
     return F.regexp_replace(c, r"^[\x00-\x20]+|[dDfF]?[\x00-\x20]*\z", "").try_cast("double")
 
 
-def lenient_double(c: Column) -> Column:
-    """The duration as a double: a decimal literal's value, else 0.0.
-
-    A JSON number arrives here as its text and parses the same way.  Missing,
-    empty and unreadable values count as 0.0 and so stay in a day's count.
-    """
-    return F.coalesce(F.when(is_decimal_literal(c), decimal_literal_value(c)), F.lit(0.0))
-
-
 def round_half_up(c: Column, places: int = 2) -> Column:
     """``floor(x * 10^p + 0.5) / 10^p`` in double arithmetic; NaN gives 0.0.
 

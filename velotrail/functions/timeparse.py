@@ -26,18 +26,6 @@ def start_time_value(c: Column) -> Column:
     return canonical.try_cast("timestamp")
 
 
-def parse_start_time(c: Column) -> Column:
-    """The start time as a UTC TIMESTAMP, or null when it is not a valid time.
-
-    The text is rewritten to ``yyyy-MM-ddTHH:mm:ss[.f]Z`` before the cast, so
-    the result does not depend on the session time zone.  Times before 1970
-    are rejected like malformed ones.  Fractions beyond microseconds are
-    truncated by the cast; the day never changes.
-    """
-    ts = F.when(c.rlike(START_TIME_PATTERN), start_time_value(c))
-    return F.when(F.unix_micros(ts) >= 0, ts)
-
-
 def start_day(c: Column) -> Column:
     """The UTC calendar day of an accepted start time, as ``yyyy-MM-dd``.
 

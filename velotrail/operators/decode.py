@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotrail.functions import (
-    START_TIME_PATTERN, is_blank, is_decimal_literal, start_day, text_or_empty,
+    START_TIME_PATTERN, decimal_literal_value, is_blank, is_decimal_literal, start_day,
+    start_time_value, text_or_empty,
 )
-from velotrail.functions.numbers import decimal_literal_value
-from velotrail.functions.timeparse import start_time_value
 from velotrail.sources.topics import RECORD_KEY
 
 # Outcomes of a record that yields no trip, in the order they are tested.
