@@ -237,3 +237,26 @@ def test_rankings_do_not_depend_on_partitioning(spark):
     assert results[0] == results[1] == results[2]
     assert results[0][0][0].station == "B" and results[0][0][0].trip_count == 2
     assert math.isclose(len(results[0][1][0].top_3_stations), 3)
+
+
+def test_row_numbers_across_file_splits(spark):
+    # Made-up rows without line breaks, read splittable with tiny splits.
+    rows = spark.createDataFrame(
+        [(f"f{f}.csv", i + 1, f"{f}-{i}", "2019-10-01 00:00:00", "", "1", "10.0", "2", f"S{i % 7}", "3",
+          "T", "Subscriber", "", "") for f in range(3) for i in range(400)], ROW_DDL)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    write_trip_csv(rows, out)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        reader_input = f"{out}/*"
+        from velotrail.sources import trip_csv
+        splits = trip_csv.csv_reader(spark, multi_line=False).csv(reader_input).rdd.getNumPartitions()
+        back = read_trip_csv(spark, reader_input, multi_line=False)
+        got = {(r.trip_id, r.row_no) for r in back.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert splits > 3
+    assert got == {(r.trip_id, r.row_no) for r in rows.collect()}
+    # The three files share one name in three folders; each keeps its own numbering.
+    assert back.select("source_file").distinct().count() == 1

@@ -48,26 +48,29 @@ def restore_empty_cells(df: DataFrame) -> DataFrame:
         if c in CSV_COLUMNS else F.col(c) for c in df.columns])
 
 
-def number_within_files(raw: DataFrame, file_name: Column | None = None,
-                        split_start: Column | None = None) -> DataFrame:
+def number_within_files(raw: DataFrame, file_path: Column | None = None,
+                        split_start: Column | None = None, file_name: Column | None = None) -> DataFrame:
     """Add ``source_file`` (the file name) and ``row_no`` (1-based, in file order).
 
     Rows of one file split are contiguous and in file order, so a row's place
     is the rows of the file's earlier splits plus its index inside its split.
-    Split sizes come from a small per-split table (one row per split).  Both
-    passes read the same splits in the same order, so the ids agree.
-    ``file_name`` and ``split_start`` default to the file metadata columns.
+    Split sizes come from a small per-split table (one row per split), keyed
+    by the full file path so that equal names in different folders stay
+    apart.  Both passes read the same splits in the same order, so the ids
+    agree.  ``file_path``, ``split_start`` and ``file_name`` default to the
+    file metadata columns.
     """
-    file_name = F.col("_metadata.file_name") if file_name is None else file_name
+    file_path = F.col("_metadata.file_path") if file_path is None else file_path
     split_start = F.col("_metadata.file_block_start") if split_start is None else split_start
-    tagged = raw.select("*", file_name.alias("source_file"), split_start.alias("_block"),
-                        F.monotonically_increasing_id().alias("_mono"))
-    splits = tagged.groupBy("source_file", "_block").agg(
+    file_name = F.col("_metadata.file_name") if file_name is None else file_name
+    tagged = raw.select("*", file_path.alias("_path"), split_start.alias("_block"),
+                        file_name.alias("source_file"), F.monotonically_increasing_id().alias("_mono"))
+    splits = tagged.groupBy("_path", "_block").agg(
         F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("source_file", "_block", "_first",
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_path", "_block", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return (tagged.join(splits, ["source_file", "_block"])
+    return (tagged.join(splits, ["_path", "_block"])
             .withColumn("row_no", (F.col("_before") + F.col("_mono") - F.col("_first") + 1).cast("bigint"))
             .select(*ROW_COLUMNS))
 

@@ -43,7 +43,8 @@ class CsvIngestBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = restore_empty_cells(number_within_files(batch, F.col("_file"), F.col("_start"))).persist()
+        rows = restore_empty_cells(
+            number_within_files(batch, F.col("_file"), F.col("_start"), F.col("_name"))).persist()
         try:
             offset = self.rows_before(spark, batch_id)
             numbered = ingest.number_in_file_order(rows).withColumn(
@@ -60,8 +61,9 @@ def start_csv_ingest_stream(csv_rows: DataFrame, work_dir: str, checkpoint: str,
                             topics: tuple[str, ...] = ingest.INPUT_TOPICS,
                             trigger: dict | None = None) -> StreamingQuery:
     """Start publishing a stream of CSV rows (see ``streaming.sources.csv_files_stream``)."""
-    with_file = csv_rows.select("*", F.col("_metadata.file_name").alias("_file"),
-                                F.col("_metadata.file_block_start").alias("_start"))
+    with_file = csv_rows.select("*", F.col("_metadata.file_path").alias("_file"),
+                                F.col("_metadata.file_block_start").alias("_start"),
+                                F.col("_metadata.file_name").alias("_name"))
     return (with_file.writeStream
             .foreachBatch(CsvIngestBatches(work_dir, stamp, topics))
             .option("checkpointLocation", checkpoint)
