@@ -11,7 +11,9 @@ values:
   (group, block) -- a block holds at most ``block_size`` rows however large
   one group (one hot file) is;
 * per-block counts, one row per block, get their offsets from a prefix sum
-  over that small table, which is broadcast back to the rows.
+  over that small table, which is joined back on (group, block).  The ranked
+  rows are already partitioned by (group, block) for the window, so the join
+  moves only the small offset table (or adaptive execution broadcasts it).
 
 Every step is deterministic (no sampling, no partition-dependent ids), so a
 recomputed partition after a lost executor gets the same ids.
@@ -37,6 +39,6 @@ def number_rows(df: DataFrame, group_cols: list[str], seq_col: str, id_col: str
     # One row per block: the prefix sum's single partition stays small.
     before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (ranked.join(F.broadcast(offsets), keys)
+    return (ranked.join(offsets, keys)
             .withColumn(id_col, (F.col("_off") + F.col("_rank")).cast("bigint"))
             .drop("_block", "_rank", "_off"))

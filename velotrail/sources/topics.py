@@ -34,13 +34,14 @@ def topic_records(messages: DataFrame, topic: str = "Topic1") -> DataFrame:
     """One row per distinct record (partition, offset) of one topic.
 
     Export rows repeated verbatim collapse to one; resent events at other
-    offsets stay separate records.  The de-duplication is a hash aggregate on
-    the log position, combined map-side before the shuffle, so a record
-    copied many times costs one shuffled row per input split.
+    offsets stay separate records.  Copies are equal in every column, so the
+    de-duplication groups whole rows: a hash aggregate combined map-side
+    before the shuffle, so a record copied many times costs one shuffled row
+    per input split.
     """
     return (messages.filter(F.col("topic") == F.lit(topic))
             .select(*RECORD_KEY, "arrival_ts", "key", "value")
-            .dropDuplicates(RECORD_KEY))
+            .distinct())
 
 
 def kafka_reader_options(bootstrap_servers: str, topic: str,

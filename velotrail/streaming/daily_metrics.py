@@ -210,15 +210,19 @@ def start_daily_metrics_stream(records: DataFrame, work_dir: str, checkpoint: st
                                metrics: tuple[str, ...] = METRICS,
                                result_topics: dict[str, str] | None = None,
                                trigger: dict | None = None,
-                               kafka_bootstrap_servers: str | None = None) -> StreamingQuery:
+                               kafka_bootstrap_servers: str | None = None,
+                               duplicate_horizon: str = "1 hour") -> StreamingQuery:
     """Start the stream over ``records`` (a streaming DataFrame of topic records).
 
     ``trigger`` defaults to a micro-batch every 3 seconds; pass
-    ``{"availableNow": True}`` to process what is there and stop.
+    ``{"availableNow": True}`` to process what is there and stop.  Records
+    must arrive roughly in arrival-time order: one more than
+    ``duplicate_horizon`` older than the newest arrival already seen falls
+    behind the de-duplication watermark and is dropped.
     """
     handler = DailyMetricsBatches(work_dir, grace_seconds, k, metrics, result_topics or {},
                                   kafka_bootstrap_servers)
-    return (decoded_record_stream(records, topic).writeStream
+    return (decoded_record_stream(records, topic, duplicate_horizon).writeStream
             .foreachBatch(handler)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "3 seconds"}))
