@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding ``trip_messages``,
 ``trip_rows`` and ``customer_rows`` (Parquet), runs one job, and returns its
-result as a DataFrame.  Jobs whose contract includes writing a table write it
+result as a DataFrame.  Jobs that produce a table (a quarantine, a summary) write it
 under the shared work folder (``spark.checkpoint.dir``) and return the table
 as read back.
 """
