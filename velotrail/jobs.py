@@ -108,30 +108,37 @@ def closed_days(spark: SparkSession, data_dir: str, grace_seconds: float = 0.0)
 # -- daily results -------------------------------------------------------------
 
 def daily_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: mean duration of kept trips, rounded half-up to two places, and their count."""
     return daily.daily_avg_duration(_kept(spark, data_dir))
 
 
 def daily_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: the number of kept trips, resent copies included."""
     return daily.daily_trip_count(_kept(spark, data_dir))
 
 
 def daily_station_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and start station: departures of kept trips."""
     return daily.station_departures(_kept(spark, data_dir))
 
 
 def daily_station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and station: departures plus arrivals; a round trip counts twice."""
     return daily.station_activity(_kept(spark, data_dir))
 
 
 def daily_top_start_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: the start station with most departures, ties to the smaller name."""
     return daily.top_start_station(daily.station_departures(_kept(spark, data_dir)))
 
 
 def daily_top3_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: the three busiest stations by activity, as an ordered array."""
     return daily.daily_top3_stations(_kept(spark, data_dir))
 
 
 def daily_top_k_stations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per day: ranks 1..k of the busiest stations by activity, as flat rows."""
     return daily.top_k_stations(daily.station_activity(_kept(spark, data_dir)), k)
 
 
@@ -163,43 +170,52 @@ def daily_trip_metrics_backfill_closed(spark: SparkSession, data_dir: str) -> Da
 # -- audits --------------------------------------------------------------------
 
 def intake_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the input topic per outcome: each reject reason, late and kept."""
     decoded = _decoded_table(spark, data_dir)
     marked = lateness.mark_late(decode.trips_of(decoded))
     return audit.intake_quality_summary(spark, decoded, marked)
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event keys that reached the input topic in two or more records."""
     return audit.duplicate_deliveries(_messages(spark, data_dir), INPUT_TOPIC)
 
 
 def unparsed_durations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: kept trips, those with an unreadable duration, and those written with grouped digits."""
     return audit.unparsed_durations_by_day(_kept(spark, data_dir))
 
 
 def topic_mirror_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events (key, value) that reached one input topic but not the other."""
     return audit.topic_mirror_gaps(_messages(spark, data_dir), "Topic1", "Topic2")
 
 
 # -- CSV rows to events ------------------------------------------------------------
 
 def number_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CSV row's 1-based position in file order, as its event id."""
     return ingest.number_in_file_order(_trip_rows(spark, data_dir)).select("source_file", "row_no", "event_id")
 
 
 def first_n_trip_rows(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
+    """The first n CSV rows in file order (all rows when n is at most 0)."""
     return ingest.first_n(number_trip_rows(spark, data_dir), n)
 
 
 def wrap_trip_events(spark: SparkSession, data_dir: str, stamp: str | None = None) -> DataFrame:
+    """Each numbered CSV row as an event: id, ingest stamp and the twelve cells."""
     numbered = ingest.number_in_file_order(_trip_rows(spark, data_dir))
     return ingest.wrap_events(numbered, stamp or ingest.format_stamp())
 
 
 def encode_keyed_events(spark: SparkSession, data_dir: str, stamp: str | None = None) -> DataFrame:
+    """Each event as a keyed JSON record: key = id as text, value = event JSON."""
     return ingest.encode_events(wrap_trip_events(spark, data_dir, stamp))
 
 
 def topic_fanout(spark: SparkSession, data_dir: str, stamp: str | None = None) -> DataFrame:
+    """Each keyed record once per input topic."""
     return ingest.fan_out(encode_keyed_events(spark, data_dir, stamp))
 
 
@@ -215,6 +231,7 @@ def trip_csv_ingest(spark: SparkSession, data_dir: str, max_records: int = 0,
 # -- CSV backfill ---------------------------------------------------------------------
 
 def csv_backfill_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four daily results straight from the CSV rows, file order as arrival order."""
     return csv_backfill.daily_summary(csv_backfill.classified_rows(spark, _trip_rows(spark, data_dir)))
 
 
@@ -229,11 +246,13 @@ def csv_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- customers table ------------------------------------------------------------------
 
 def customers_table_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the namespace, recreate and load db.customers, and read it back."""
     return tables.run_customers_script(spark, _customer_rows(spark, data_dir),
                                        location=new_work_dir(spark, "warehouse-db"))
 
 
 def append_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the customer rows to an empty db.customers twice, by column list."""
     rows = _customer_rows(spark, data_dir)
     tables.create_namespace(spark, "db", location=new_work_dir(spark, "warehouse-db"))
     tables.reload_customers(spark, rows, insert=False)
@@ -243,6 +262,7 @@ def append_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load db.customers once and read it by its bare and its qualified name."""
     customers_table_script(spark, data_dir)
     with tables.using_namespace(spark, "db"):
         bare = tables.scan_table(spark, "customers")
@@ -254,6 +274,7 @@ def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat the drop, create and load, including a run stopped before its load."""
     rows = _customer_rows(spark, data_dir)
     tables.create_namespace(spark, "db", location=new_work_dir(spark, "warehouse-db"))
     for _ in range(3):
@@ -306,15 +327,18 @@ def _single_metric_stream(spark: SparkSession, data_dir: str, metric: str, colum
 
 
 def stream_daily_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: each closed day's mean duration and trip count, once."""
     return _single_metric_stream(spark, data_dir, "avg_duration",
                                  ["date", "average_trip_duration_seconds", "trip_count"])
 
 
 def stream_daily_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: each closed day's trip count, once."""
     return _single_metric_stream(spark, data_dir, "trip_count", ["date", "trip_count"])
 
 
 def stream_daily_top_start_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: each closed day's top start station, once."""
     rows = _single_metric_stream(spark, data_dir, "top_start_station",
                                  ["date", "top_start_station", "top_start_trip_count"])
     return rows.select("date", F.col("top_start_station").alias("station"),
@@ -322,6 +346,7 @@ def stream_daily_top_start_station(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_daily_top3_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream: each closed day's three busiest stations, once."""
     return _single_metric_stream(spark, data_dir, "top3_stations", ["date", "top_3_stations"])
 
 
