@@ -23,7 +23,6 @@ from velotrail.sources.topics import RECORD_KEY
 
 # Outcomes of a record that yields no trip, in the order they are tested.
 REJECT_REASONS = ("invalid_json", "missing_payload", "blank_field", "bad_start_time")
-REQUIRED_FIELDS = ("start_time", "from_station_name", "to_station_name")
 
 TRIP_COLUMNS = [
     "kafka_partition", "kafka_offset", "arrival_ts", "start_time", "tripduration",
