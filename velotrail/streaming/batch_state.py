@@ -10,6 +10,8 @@ each batch reads one folder, so reads do not grow with the stream's age.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -65,3 +67,24 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+
+
+@contextmanager
+def without_no_data_batches(spark: SparkSession):
+    """Start streaming queries inside this block without no-data micro-batches.
+
+    A query copies the session's settings when it starts, so the setting
+    holds for the queries started here and the session is restored after.
+    The handlers here only act on new data, so state eviction can wait for
+    the next batch that brings data.
+    """
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from velotrail.operators.decode import TRIP_COLUMNS, rejects_of, trips_of
-from velotrail.streaming.batch_state import empty, read_all, write_batch
+from velotrail.streaming.batch_state import empty, read_all, without_no_data_batches, write_batch
 from velotrail.streaming.daily_metrics import decoded_record_stream
 
 TRIPS_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts timestamp, start_time string, "
@@ -42,11 +42,12 @@ class CleanTripsBatches:
 def start_clean_trips_stream(records: DataFrame, trips_path: str, quarantine_path: str, checkpoint: str,
                              topic: str = "Topic1", trigger: dict | None = None) -> StreamingQuery:
     """Start writing validated trips and rejected records of one topic."""
-    return (decoded_record_stream(records, topic).writeStream
-            .foreachBatch(CleanTripsBatches(trips_path, quarantine_path))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "3 seconds"}))
-            .start())
+    with without_no_data_batches(records.sparkSession):
+        return (decoded_record_stream(records, topic).writeStream
+                .foreachBatch(CleanTripsBatches(trips_path, quarantine_path))
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "3 seconds"}))
+                .start())
 
 
 def read_clean_trips(spark: SparkSession, trips_path: str) -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velotrail.operators import ingest
 from velotrail.sources.trip_csv import number_within_files, restore_empty_cells
-from velotrail.streaming.batch_state import empty, read_all, read_previous, write_batch
+from velotrail.streaming.batch_state import (
+    empty, read_all, read_previous, without_no_data_batches, write_batch,
+)
 
 _COUNT_SCHEMA = "rows_so_far long"
 
@@ -64,11 +66,12 @@ def start_csv_ingest_stream(csv_rows: DataFrame, work_dir: str, checkpoint: str,
     with_file = csv_rows.select("*", F.col("_metadata.file_path").alias("_file"),
                                 F.col("_metadata.file_block_start").alias("_start"),
                                 F.col("_metadata.file_name").alias("_name"))
-    return (with_file.writeStream
-            .foreachBatch(CsvIngestBatches(work_dir, stamp, topics))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "3 seconds"}))
-            .start())
+    with without_no_data_batches(csv_rows.sparkSession):
+        return (with_file.writeStream
+                .foreachBatch(CsvIngestBatches(work_dir, stamp, topics))
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "3 seconds"}))
+                .start())
 
 
 def published_events(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ from velotrail.functions.timeparse import MICROS_PER_DAY
 from velotrail.operators import daily, lateness
 from velotrail.operators.decode import classify_records, trips_of
 from velotrail.sources.topics import RECORD_KEY, write_keyed_records
-from velotrail.streaming.batch_state import empty, read_all, read_previous, write_batch
+from velotrail.streaming.batch_state import (
+    empty, read_all, read_previous, without_no_data_batches, write_batch,
+)
 
 METRICS = ("avg_duration", "trip_count", "top_start_station", "top3_stations")
 
@@ -222,11 +224,12 @@ def start_daily_metrics_stream(records: DataFrame, work_dir: str, checkpoint: st
     """
     handler = DailyMetricsBatches(work_dir, grace_seconds, k, metrics, result_topics or {},
                                   kafka_bootstrap_servers)
-    return (decoded_record_stream(records, topic, duplicate_horizon).writeStream
-            .foreachBatch(handler)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "3 seconds"}))
-            .start())
+    with without_no_data_batches(records.sparkSession):
+        return (decoded_record_stream(records, topic, duplicate_horizon).writeStream
+                .foreachBatch(handler)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "3 seconds"}))
+                .start())
 
 
 def published_messages(spark: SparkSession, work_dir: str) -> DataFrame:
