@@ -260,3 +260,13 @@ def test_row_numbers_across_file_splits(spark):
     assert got == {(r.trip_id, r.row_no) for r in rows.collect()}
     # The three files share one name in three folders; each keeps its own numbering.
     assert back.select("source_file").distinct().count() == 1
+
+
+def test_numbering_mixes_dense_and_sparse_files(spark):
+    # Dense files (1..n) take the shortcut; a file with gaps takes the block ranks.
+    data = [("a.csv", n) for n in range(1, 51)] + [("b.csv", n) for n in (2, 3, 10, 11, 400)] + \
+           [("c.csv", n) for n in range(1, 8)] + [("d.csv", 1)]
+    df = spark.createDataFrame(data, "source_file string, row_no long")
+    got = {(r.source_file, r.row_no): r.event_id for r in number_rows(df, ["source_file"], "row_no", block_size=4).collect()}
+    want = {key: i + 1 for i, key in enumerate(sorted(data))}
+    assert got == want

@@ -4,16 +4,18 @@
 and ids from ``monotonically_increasing_id`` have gaps and depend on how the
 rows happen to be partitioned.  Here the order is ``group_cols`` then an
 integer sequence column that is unique within a group (a row's number within
-its file, say), and the rows are cut into blocks of ``block_size`` sequence
-values:
-
-* a row's rank inside its block comes from a window partitioned by
-  (group, block) -- a block holds at most ``block_size`` rows however large
-  one group (one hot file) is;
-* per-block counts, one row per block, get their offsets from a prefix sum
-  over that small table, which is joined back on (group, block).  The ranked
-  rows are already partitioned by (group, block) for the window, so the join
-  moves only the small offset table (or adaptive execution broadcasts it).
+its file, say):
+
+* a small table with one row per group (count, smallest and largest
+  sequence value) gives each group its offset by a prefix sum;
+* in a dense group (sequence values exactly 1..n) a row's id is the group's
+  offset plus its sequence value -- no shuffle or sort of the rows, only a
+  join with the one-row-per-group table, which adaptive execution
+  broadcasts when it is small;
+* other groups are cut into blocks of ``block_size`` sequence values; a row's
+  rank inside its block comes from a window partitioned by (group, block),
+  which holds at most ``block_size`` rows however large one group (one hot
+  file) is, and per-block counts give the offsets inside the group.
 
 Every step is deterministic (no sampling, no partition-dependent ids), so a
 recomputed partition after a lost executor gets the same ids.
@@ -30,15 +32,28 @@ DEFAULT_BLOCK = 1 << 17
 def number_rows(df: DataFrame, group_cols: list[str], seq_col: str, id_col: str = "event_id",
                 block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Add ``id_col`` = 1-based position of each row in (group_cols, seq_col) order."""
-    block = F.expr(f"`{seq_col}` div {int(block_size)}").alias("_block")
-    keyed = df.select("*", block)
+    stats = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min(seq_col).alias("_lo"),
+                                        F.max(seq_col).alias("_hi"))
+    # One row per group: the prefix sum's single partition stays small.
+    before = Window.orderBy(*group_cols).rowsBetween(Window.unboundedPreceding, -1)
+    groups = stats.select(*group_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_goff"),
+                          ((F.col("_lo") == 1) & (F.col("_hi") == F.col("_n"))).alias("_dense"))
+    tagged = df.join(groups, group_cols)
+    dense = (tagged.filter(F.col("_dense"))
+             .withColumn(id_col, (F.col("_goff") + F.col(seq_col)).cast("bigint")))
+    sparse = _rank_in_blocks(tagged.filter(~F.col("_dense")), group_cols, seq_col, id_col, block_size)
+    return dense.unionByName(sparse).drop("_goff", "_dense")
+
+
+def _rank_in_blocks(rows: DataFrame, group_cols: list[str], seq_col: str, id_col: str,
+                    block_size: int) -> DataFrame:
+    """Ids for the rows of non-dense groups: group offset + earlier blocks + rank in block."""
+    keyed = rows.select("*", F.expr(f"`{seq_col}` div {int(block_size)}").alias("_block"))
     keys = [*group_cols, "_block"]
-    in_block = Window.partitionBy(*keys).orderBy(seq_col)
-    ranked = keyed.withColumn("_rank", F.row_number().over(in_block))
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per block: the prefix sum's single partition stays small.
-    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    ranked = keyed.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(seq_col)))
+    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bn"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_boff"))
     return (ranked.join(offsets, keys)
-            .withColumn(id_col, (F.col("_off") + F.col("_rank")).cast("bigint"))
-            .drop("_block", "_rank", "_off"))
+            .withColumn(id_col, (F.col("_goff") + F.col("_boff") + F.col("_rank")).cast("bigint"))
+            .drop("_block", "_rank", "_boff"))
