@@ -270,3 +270,11 @@ def test_numbering_mixes_dense_and_sparse_files(spark):
     got = {(r.source_file, r.row_no): r.event_id for r in number_rows(df, ["source_file"], "row_no", block_size=4).collect()}
     want = {key: i + 1 for i, key in enumerate(sorted(data))}
     assert got == want
+
+
+
+def test_numbering_without_broadcast_uses_blocks(spark):
+    data = [("a.csv", n) for n in range(1, 30)] + [("b.csv", n) for n in (5, 6, 90)] + [("c.csv", 1)]
+    df = spark.createDataFrame(data, "source_file string, row_no long")
+    got = number_rows(df, ["source_file"], "row_no", block_size=8, broadcast_limit=1).collect()
+    assert {(r.source_file, r.row_no): r.event_id for r in got} == {k: i + 1 for i, k in enumerate(sorted(data))}
