@@ -17,9 +17,8 @@ trips through one task), the rule is rewritten over a small per-day table:
 * trip ``t`` is late exactly when ``position(t) > close(day(t))``.
 
 The trips are read once for the per-day table and once for the join; the
-join's small side is re-planned as a broadcast at runtime by adaptive query
-execution (it has one row per calendar day), so trips are never shuffled by
-day and a hot day costs nothing extra.
+join's small side has at most one row per calendar day and is broadcast, so
+trips are never shuffled by day and a hot day costs nothing extra.
 """
 
 from __future__ import annotations
@@ -113,7 +112,10 @@ def mark_late(trips: DataFrame, order: ArrivalOrder = TOPIC_ORDER,
     """
     closings = day_closings(trips, order, grace_seconds)
     with_idx = trips.withColumn("day_idx", day_index(F.col("event_time")))
-    joined = with_idx.join(closings, "day_idx", "left")
+    # Accepted start times lie in the years 1970-9999, so the closings have at
+    # most one row per calendar day there (under 2.93 million, a few hundred
+    # in practice): a proven bound, and trips are never shuffled by day.
+    joined = with_idx.join(F.broadcast(closings), "day_idx", "left")
     late = F.coalesce(order.position() > F.col("close_pos"), F.lit(False))
     if prior_clock_micros is not None:
         bound = (F.col("day_idx") + F.lit(1)) * F.lit(MICROS_PER_DAY) + F.lit(grace_micros(grace_seconds))
