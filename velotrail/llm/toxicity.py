@@ -21,6 +21,10 @@ GRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 18
 # Labelled documents of each class to learn from, at most.
 TRAINING_ROWS = 3000
+# Every so many learning documents, one only sets the scale of the scores.
+SCALING_PART = 5
+# False alarms that weigh as much as one toxic text missed.
+ALARMS_PER_MISS = 3.0
 
 
 def hashed_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,6 +108,26 @@ def _adam(values: np.ndarray, state: list[np.ndarray], change: np.ndarray, rate:
     values[rows] -= rate * (state[0][rows] / (1 - 0.9**step)) / (np.sqrt(state[1][rows] / (1 - 0.999**step)) + 1e-8)
 
 
+def scaled(model: Model, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, odds: float) -> Model:
+    """``model`` with margins that give probabilities on rows it has not learned from (Platt scaling).
+
+    Both classes weigh the same in the fit; ``odds`` of label 1 are then put in.
+    """
+    sizes = np.bincount(labels, minlength=2)
+    if not sizes.all():
+        return model
+    margins = np.array([model.weights[b] @ s + model.bias for b, s in rows])
+    x = np.stack([margins / (np.abs(margins).mean() + 1e-9), np.ones(len(margins))], axis=1)
+    goal = np.where(labels == 1, (sizes[1] + 1) / (sizes[1] + 2), 1 / (sizes[0] + 2))
+    weight, line = 1 / sizes[labels], np.array([1.0, 0.0])
+    for _ in range(50):  # Newton steps with a slight pull towards the start
+        chance = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
+        slope = x.T @ (weight * (chance - goal)) + 0.01 * (line - [1, 0])
+        line -= np.linalg.solve((x * (weight * chance * (1 - chance))[:, None]).T @ x + 0.01 * np.eye(2), slope)
+    scale = line[0] / (np.abs(margins).mean() + 1e-9)
+    return Model(model.weights * np.float32(scale), float(model.bias * scale + line[1] + np.log(odds)))
+
+
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", *,
           most_rows: int = TRAINING_ROWS) -> Model:
     """Learn from the texts of at most ``most_rows`` labelled documents per class, picked by hash.
@@ -129,7 +153,12 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         F.broadcast(picked[0].union(picked[1])), F.col("doc_id") == F.col("labelled"))  # at most 2 * most_rows rows
     table = sample.select("label", "text").mapInArrow(counted, "label int, buckets array<int>, shares array<float>").toArrow()
     rows = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(table["buckets"], table["shares"])]
-    return fit(rows, table["label"].to_numpy())
+    found = table["label"].to_numpy()
+    sizes = dict(known.where("label IN (0, 1)").groupBy("label").count().collect())
+    apart = np.arange(len(rows)) % SCALING_PART == 0
+    model = fit([r for r, a in zip(rows, apart) if not a], found[~apart])
+    odds = ALARMS_PER_MISS * sizes.get(1, 0) / max(sizes.get(0, 0), 1)
+    return scaled(model, [r for r, a in zip(rows, apart) if a], found[apart], odds)
 
 
 def with_toxicity(docs: DataFrame, model: Model, text: str = "text", name: str = "toxicity") -> DataFrame:
