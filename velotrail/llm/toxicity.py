@@ -1,7 +1,7 @@
 """Toxicity by averaged subword vectors and a linear softmax, trained together.
 
 A text is the mean of the vectors of its character n-grams, with word edges
-marked; n-grams share a table of vectors by their hashes.  So a misspelt or
+marked and rare n-grams weighing more; n-grams share a table of vectors by their hashes.  So a misspelt or
 unseen word is judged by the pieces that it shares with known ones.  Vectors and
 softmax are fitted in numpy on a sample of labelled documents.
 """
@@ -23,6 +23,8 @@ BUCKETS = 1 << 18
 TRAINING_ROWS = 3000
 # Every so many learning documents, one only sets the scale of the scores.
 SCALING_PART = 5
+# Learning documents that an n-gram must occur in to count.
+LEAST_DOCUMENTS = 5
 # False alarms that weigh as much as one toxic text missed.
 ALARMS_PER_MISS = 3.0
 
@@ -68,9 +70,12 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(margins, -50, 50)))
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, *, size: int = 4, passes: int = 12, batch: int = 64,
-        rate: float = 0.02, seed: int = 7) -> Model:
-    """Fit vectors and softmax by Adam on (buckets, shares) rows; classes weigh the same."""
+def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, *, size: int = 4, passes: int = 20, batch: int = 64,
+        rate: float = 0.02, seen: float = 0.2, seed: int = 7) -> Model:
+    """Fit vectors and softmax by Adam on (buckets, shares) rows; classes weigh the same.
+
+    Each pass sees a random part ``seen`` of a text's n-grams, so that no rare one is learned by heart.
+    """
     if len(np.unique(labels)) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 30.0 if len(labels) and labels[0] else -30.0)
     random = np.random.default_rng(seed)
@@ -85,6 +90,8 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, *, size:
             buckets = np.concatenate([rows[i][0] for i in chosen])
             shares = np.concatenate([rows[i][1] for i in chosen])
             owner = np.repeat(np.arange(len(chosen)), [len(rows[i][0]) for i in chosen])
+            kept = random.random(len(buckets)) < seen
+            buckets, shares, owner = buckets[kept], shares[kept] / seen, owner[kept]
             used, place = np.unique(buckets, return_inverse=True)
             own = vectors[used]
             means = np.stack([np.bincount(owner, shares * own[place, k], len(chosen)) for k in range(size)] + [np.ones(len(chosen))], axis=1)
@@ -108,6 +115,15 @@ def _adam(values: np.ndarray, state: list[np.ndarray], change: np.ndarray, rate:
     values[rows] -= rate * (state[0][rows] / (1 - 0.9**step)) / (np.sqrt(state[1][rows] / (1 - 0.999**step)) + 1e-8)
 
 
+def rarity(rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The weight of each bucket in a text's mean: less for common n-grams, none for very rare ones."""
+    documents = np.zeros(BUCKETS)
+    for buckets, _ in rows:
+        documents[buckets] += 1
+    least = min(LEAST_DOCUMENTS, 1 + len(rows) // 100)
+    return np.where(documents >= least, np.log((len(rows) + 1) / np.maximum(documents, 1)), 0).astype(np.float32)
+
+
 def scaled(model: Model, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, odds: float) -> Model:
     """``model`` with margins that give probabilities on rows it has not learned from (Platt scaling).
 
@@ -153,12 +169,14 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         F.broadcast(picked[0].union(picked[1])), F.col("doc_id") == F.col("labelled"))  # at most 2 * most_rows rows
     table = sample.select("label", "text").mapInArrow(counted, "label int, buckets array<int>, shares array<float>").toArrow()
     rows = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(table["buckets"], table["shares"])]
-    found = table["label"].to_numpy()
+    found, weight = table["label"].to_numpy(), rarity(rows)
+    rows = [(b[weight[b] > 0], (s * weight[b])[weight[b] > 0]) for b, s in rows]
     sizes = dict(known.where("label IN (0, 1)").groupBy("label").count().collect())
     apart = np.arange(len(rows)) % SCALING_PART == 0
     model = fit([r for r, a in zip(rows, apart) if not a], found[~apart])
     odds = ALARMS_PER_MISS * sizes.get(1, 0) / max(sizes.get(0, 0), 1)
-    return scaled(model, [r for r, a in zip(rows, apart) if a], found[apart], odds)
+    model = scaled(model, [r for r, a in zip(rows, apart) if a], found[apart], odds)
+    return Model(model.weights * weight, model.bias)
 
 
 def with_toxicity(docs: DataFrame, model: Model, text: str = "text", name: str = "toxicity") -> DataFrame:
