@@ -46,7 +46,7 @@ def attributed(ends: np.ndarray, starts: np.ndarray, rule: str) -> np.ndarray:
     "first"), or for the one that holds most of its bytes, the earlier one of
     equals (rule "most").  Each token counts once.
     """
-    begins = np.append(0, ends[:-1])
+    begins = np.append(0, ends)[:-1]
     section = np.searchsorted(starts, begins, "right") - 1
     if rule == "most":
         bounds = np.append(starts, ends[-1] if len(ends) else 0)
