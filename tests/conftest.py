@@ -9,6 +9,8 @@ time.tzset()
 
 
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of test tables")
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from velotrail import jobs
 from velotrail.functions import round_half_up
 from velotrail.operators import daily, ingest, lateness
 from velotrail.operators.decode import classify_records, parse_envelopes, trips_of
@@ -278,3 +279,27 @@ def test_numbering_without_broadcast_uses_blocks(spark):
     df = spark.createDataFrame(data, "source_file string, row_no long")
     got = number_rows(df, ["source_file"], "row_no", block_size=8, broadcast_limit=1).collect()
     assert {(r.source_file, r.row_no): r.event_id for r in got} == {k: i + 1 for i, k in enumerate(sorted(data))}
+
+
+def test_repeated_fields_and_trailing_text(spark):
+    payload = '{"start_time": "2022-10-02 11:00:00", "from_station_name": "A", "from_station_name": "Z", "to_station_name": "B"}'
+    values = [f'{{"payload": {payload}}}', f'{{"payload": 1, "payload": {payload}}} xyz', '{"payload": {']
+    rows = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)],
+                                 "kafka_partition int, kafka_offset long, arrival_ts timestamp, value string")
+    found = {r.kafka_offset: (r.reason, r.from_station_name) for r in classify_records(rows).collect()}
+    assert found[0] == found[1] == (None, "Z") and found[2][0] == "invalid_json"
+
+
+def test_topics_are_written_and_read_back(spark, sf001):
+    names = {m: f"own-{m}" for m in ("avg_duration", "trip_count", "top_start_station", "top3_stations")}
+    results = jobs.daily_trip_metrics_backfill(spark, sf001, result_topics=names, k=2)
+    counts = {r.topic: r["count"] for r in results.groupBy("topic").count().collect()}
+    assert set(counts) == set(names.values()) and len(set(counts.values())) == 1
+    events = jobs.topic_fanout(spark, sf001, "2024-03-04T08:00:00Z", ("X", "Y"))
+    x, y = (events.where(F.col("topic") == t).select("key", "value") for t in "XY")
+    assert x.count() > 0 and x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
+
+
+def test_lakehouse_job_needs_its_catalog(spark, sf001):
+    with pytest.raises(ValueError, match="spark.sql.catalog"):
+        jobs.customers_lakehouse_table(spark, sf001)

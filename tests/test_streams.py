@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from velotrail import duckdb_sql as q
 from velotrail import jobs
 from velotrail.operators.decode import classify_records
-from velotrail.sources.topics import read_topic_export
+from velotrail.sources.topics import EXPORT_SCHEMA, read_topic_export
 from velotrail.streaming import clean_trips, daily_metrics
 from velotrail.streaming.sources import exported_records_stream
 from tests.helpers import assert_same
@@ -89,3 +91,39 @@ def test_stream_over_many_batches_equals_backfill(spark, sf001):
     work = jobs.run_daily_metrics_stream(spark, exported_records_stream(spark, folder, max_files_per_trigger=1))
     assert _parsed(daily_metrics.published_messages(spark, work)) == _parsed(
         jobs.daily_trip_metrics_backfill_closed(spark, sf001))
+
+
+def _event(offset: int, arrival: str, start: str) -> tuple:
+    payload = {"start_time": start, "tripduration": "60", "from_station_name": "A", "to_station_name": "B"}
+    return "Topic1", 0, offset, dt.datetime.fromisoformat(arrival), str(offset), json.dumps({"payload": payload})
+
+
+def test_records_far_behind_the_newest_arrival_are_kept(spark):
+    """One partition lags by hours, and an exported copy comes in a later file."""
+    folder, work = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    newest, late = _event(1, "2022-10-02 12:00:00", "2022-10-02 11:00:00"), _event(2, "2022-10-02 06:00:00", "2022-10-02 05:00:00")
+    for rows in ([newest], [late, newest], [late]):
+        spark.createDataFrame(rows, EXPORT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        clean_trips.start_clean_trips_stream(exported_records_stream(spark, folder), f"{work}/trips", f"{work}/quarantine",
+                                             f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    assert sorted(r.kafka_offset for r in clean_trips.read_clean_trips(spark, f"{work}/trips").collect()) == [1, 2]
+
+
+def test_missing_state_is_an_error_and_old_state_goes(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    handler = daily_metrics.DailyMetricsBatches(work)
+    rows = spark.createDataFrame([_event(1, "2022-10-02 12:00:00", "2022-10-02 11:00:00")], EXPORT_SCHEMA)
+    decoded = classify_records(rows)
+    for batch_id in range(5):
+        handler(decoded, batch_id)
+    assert sorted(os.listdir(f"{work}/state")) == ["batch_id=3", "batch_id=4"]
+    assert not os.path.exists(f"{work}/closed_days")
+    with pytest.raises(FileNotFoundError):
+        handler(decoded, 7)
+
+
+def test_results_from_the_trips_table_equal_the_backfill(spark, sf001):
+    closed = jobs.closed_days(spark, sf001).select(F.col("day").alias("date"))
+    want = jobs.daily_trip_summary(spark, sf001).join(closed, "date", "left_semi")
+    got = jobs.stream_daily_metrics_from_clean_trips(spark, sf001)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))

@@ -44,12 +44,31 @@ def _decoded_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_backfill.materialize(spark, _decoded(spark, data_dir), "decoded-records")
 
 
-def _trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.trips_of(_decoded_table(spark, data_dir), extra=decode.DURATION_FLAGS)
+ARRIVAL_COLUMNS = ("kafka_partition", "kafka_offset", "arrival_ts", "event_time", "day")
+RESULT_COLUMNS = ("from_station_name", "to_station_name", "tripduration")
 
 
-def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lateness.kept_trips(_trips_table(spark, data_dir))
+def _trips_table(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = RESULT_COLUMNS) -> DataFrame:
+    """Trips written once, with what lateness needs and ``columns``."""
+    trips = decode.trips_of(_decoded(spark, data_dir), extra=decode.DURATION_FLAGS)
+    return topic_backfill.materialize(spark, trips.select(*ARRIVAL_COLUMNS, *columns), "trips")
+
+
+def _kept(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return lateness.kept_trips(_trips_table(spark, data_dir, columns))
+
+
+def _published(spark: SparkSession, records: DataFrame, purpose: str, kafka_bootstrap_servers: str | None = None) -> DataFrame:
+    """Write (topic, key, value) records, one folder per topic, and read them back.
+
+    With Kafka servers given, the written records are sent to their topics too.
+    """
+    path = new_work_dir(spark, purpose)
+    ingest.publish_events(records, path)
+    written = spark.read.schema("key string, value string, topic string").parquet(path).select("topic", "key", "value")
+    if kafka_bootstrap_servers:
+        ingest.publish_events(written, kafka_bootstrap_servers=kafka_bootstrap_servers)
+    return written
 
 
 # -- topic records and decoding ------------------------------------------------
@@ -97,19 +116,20 @@ def rekey_trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_trips(spark: SparkSession, data_dir: str, grace_seconds: float = 0.0) -> DataFrame:
     """Trips that arrive after their day has closed."""
-    return lateness.late_trips(_trips_table(spark, data_dir), grace_seconds)
+    columns = tuple(c for c in decode.TRIP_COLUMNS if c not in ARRIVAL_COLUMNS)
+    return lateness.late_trips(_trips_table(spark, data_dir, columns), grace_seconds)
 
 
 def closed_days(spark: SparkSession, data_dir: str, grace_seconds: float = 0.0) -> DataFrame:
     """Final days and the record that closed each."""
-    return lateness.closed_days(_trips_table(spark, data_dir), grace_seconds)
+    return lateness.closed_days(_trips_table(spark, data_dir, ()), grace_seconds)
 
 
 # -- daily results -------------------------------------------------------------
 
 def daily_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: mean duration of kept trips, rounded half-up to two places, and their count."""
-    return daily.daily_avg_duration(_kept(spark, data_dir))
+    return daily.daily_avg_duration(_kept(spark, data_dir, "tripduration"))
 
 
 def daily_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,27 +139,27 @@ def daily_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_station_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and start station: departures of kept trips."""
-    return daily.station_departures(_kept(spark, data_dir))
+    return daily.station_departures(_kept(spark, data_dir, "from_station_name"))
 
 
 def daily_station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and station: departures plus arrivals; a round trip counts twice."""
-    return daily.station_activity(_kept(spark, data_dir))
+    return daily.station_activity(_kept(spark, data_dir, "from_station_name", "to_station_name"))
 
 
 def daily_top_start_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: the start station with most departures, ties to the smaller name."""
-    return daily.top_start_station(daily.station_departures(_kept(spark, data_dir)))
+    return daily.top_start_station(daily.station_departures(_kept(spark, data_dir, "from_station_name")))
 
 
 def daily_top3_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: the three busiest stations by activity, as an ordered array."""
-    return daily.daily_top3_stations(_kept(spark, data_dir))
+    return daily.daily_top3_stations(_kept(spark, data_dir, "from_station_name", "to_station_name"))
 
 
 def daily_top_k_stations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Per day: ranks 1..k of the busiest stations by activity, as flat rows."""
-    return daily.top_k_stations(daily.station_activity(_kept(spark, data_dir)), k)
+    return daily.top_k_stations(daily.station_activity(_kept(spark, data_dir, "from_station_name", "to_station_name")), k)
 
 
 def daily_top_10_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +177,15 @@ def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "top_start_trip_count", "top_3_stations")
 
 
-def daily_trip_metrics_backfill(spark: SparkSession, data_dir: str, closed_only: bool = False) -> DataFrame:
-    """The four result topics keyed by date, as one batch over the input topic."""
-    return topic_backfill.daily_metrics_backfill(_trips_table(spark, data_dir), closed_only=closed_only)
+def daily_trip_metrics_backfill(spark: SparkSession, data_dir: str, closed_only: bool = False, grace_seconds: float = 0.0,
+                                k: int = 3, result_topics: dict[str, str] | None = None,
+                                kafka_bootstrap_servers: str | None = None) -> DataFrame:
+    """Publish the four result topics keyed by date, as one batch over the input topic; returns what was written.
+
+    ``result_topics`` names the topics by result, ``k`` the stations in the ranking.
+    """
+    results = topic_backfill.daily_metrics_backfill(_trips_table(spark, data_dir), grace_seconds, closed_only, result_topics, k)
+    return _published(spark, results, "result-topics", kafka_bootstrap_servers)
 
 
 def daily_trip_metrics_backfill_closed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +209,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparsed_durations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: kept trips, those with an unreadable duration, and those written with grouped digits."""
-    return audit.unparsed_durations_by_day(_kept(spark, data_dir))
+    return audit.unparsed_durations_by_day(_kept(spark, data_dir, *decode.DURATION_FLAGS))
 
 
 def topic_mirror_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,9 +240,10 @@ def encode_keyed_events(spark: SparkSession, data_dir: str, stamp: str | None =
     return ingest.encode_events(wrap_trip_events(spark, data_dir, stamp))
 
 
-def topic_fanout(spark: SparkSession, data_dir: str, stamp: str | None = None) -> DataFrame:
-    """Each keyed record once per input topic."""
-    return ingest.fan_out(encode_keyed_events(spark, data_dir, stamp))
+def topic_fanout(spark: SparkSession, data_dir: str, stamp: str | None = None, topics: tuple[str, ...] = ingest.INPUT_TOPICS,
+                 kafka_bootstrap_servers: str | None = None) -> DataFrame:
+    """Publish each keyed record to every input topic; returns what was written."""
+    return _published(spark, ingest.fan_out(encode_keyed_events(spark, data_dir, stamp), topics), "topics", kafka_bootstrap_servers)
 
 
 def trip_csv_ingest(spark: SparkSession, data_dir: str, max_records: int = 0,
@@ -268,7 +295,7 @@ def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         bare = tables.scan_table(spark, "customers")
         bare.schema
     qualified = tables.scan_table(spark, "db.customers")
-    if sorted(bare.columns) != sorted(qualified.columns):
+    if not (bare.exceptAll(qualified).isEmpty() and qualified.exceptAll(bare).isEmpty()):
         raise AssertionError("bare and qualified reads differ")
     return qualified
 
@@ -287,13 +314,12 @@ def customers_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_lakehouse_table(spark: SparkSession, data_dir: str, catalog: str = "lakehouse") -> DataFrame:
     """The customers script on a configured lakehouse catalog (Iceberg).
 
-    Uses ``spark.sql.catalog.<catalog>`` when the session defines it; without
-    one it runs on the session catalog with Parquet tables.
+    The session must define ``spark.sql.catalog.<catalog>``; see
+    ``sources.tables.iceberg_rest_catalog_conf``.
     """
-    if spark.conf.get(f"spark.sql.catalog.{catalog}", None):
-        return tables.run_customers_script(spark, _customer_rows(spark, data_dir), catalog=catalog,
-                                           table_format="iceberg")
-    return customers_table_script(spark, data_dir)
+    if not spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+        raise ValueError(f"the session has no catalog {catalog!r}: set spark.sql.catalog.{catalog}")
+    return tables.run_customers_script(spark, _customer_rows(spark, data_dir), catalog=catalog, table_format="iceberg")
 
 
 # -- streams ------------------------------------------------------------------------
@@ -352,9 +378,23 @@ def stream_daily_top3_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the input topic into a validated-trips table and a quarantine."""
+    return clean_trips.read_clean_trips(spark, _streamed_trips(spark, data_dir))
+
+
+def stream_daily_metrics_from_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the validated-trips table into the four results of each closed day, side by side."""
+    trips, work_dir = _streamed_trips(spark, data_dir), new_work_dir(spark, "daily-metrics-from-trips")
+    daily_metrics.start_daily_metrics_from_trips(
+        clean_trips.clean_trips_stream(spark, trips), work_dir, f"{work_dir}/checkpoint", trigger=_ONCE).awaitTermination()
+    return daily_metrics.closed_day_results(spark, work_dir, [
+        "date", "average_trip_duration_seconds", "trip_count", "top_start_station", "top_start_trip_count", "top_3_stations"])
+
+
+def _streamed_trips(spark: SparkSession, data_dir: str) -> str:
+    """Run the clean-trips stream over what is there; returns the folder of its trips table."""
     work_dir = new_work_dir(spark, "clean-trips-stream")
     query = clean_trips.start_clean_trips_stream(
         _message_stream(spark, data_dir), f"{work_dir}/trips", f"{work_dir}/quarantine",
         f"{work_dir}/checkpoint", trigger=_ONCE)
     query.awaitTermination()
-    return clean_trips.read_clean_trips(spark, f"{work_dir}/trips")
+    return f"{work_dir}/trips"

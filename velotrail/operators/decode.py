@@ -7,7 +7,8 @@ time from 1970 on.  Other envelope fields are ignored.
 
 The value is parsed once into a VARIANT (``try_parse_json``), which is strict
 JSON: single quotes, truncation, NaN and leading zeros are rejected, and it
-tells an invalid text from valid JSON that is not an object.
+tells an invalid text from valid JSON that is not an object.  Text behind the
+value's end is ignored, and of a repeated field the last value counts.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
 
 
 def _parsed(records: DataFrame) -> DataFrame:
+    # Otherwise a repeated field makes the whole value invalid.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return computed_once(records, "_v", F.expr("try_parse_json(value)"))
 
 

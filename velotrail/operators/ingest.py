@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from velotrail.operators.numbering import number_rows
@@ -73,13 +73,10 @@ def publish_events(events: DataFrame, path: str | None = None,
     reports records that are still in flight.  Files are partitioned by topic.
     """
     if kafka_bootstrap_servers:
-        events = events.persist()
-        try:
-            (events.select("topic", "key", "value").write.format("kafka")
-             .option("kafka.bootstrap.servers", kafka_bootstrap_servers).save())
-            return events.count()
-        finally:
-            events.unpersist()
+        sent = Observation()
+        (events.select("topic", "key", "value").observe(sent, F.count(F.lit(1)).alias("n")).write.format("kafka")
+         .option("kafka.bootstrap.servers", kafka_bootstrap_servers).save())
+        return sent.get["n"]
     if path is None:
         raise ValueError("give a path or Kafka servers")
     events.write.partitionBy("topic").parquet(path)

@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -44,14 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming checkpoints, state and side tables live under it, so that a lost
     executor or a restarted job finds them again.  When the session names no
     checkpoint folder, a ``_checkpoints`` folder in the session's warehouse
-    (the storage the cluster already shares for tables) is used and set as the
-    session's checkpoint folder.
+    is used and set as the session's checkpoint folder.  That is for local
+    sessions only: on a cluster the warehouse may be a local path of each
+    machine, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

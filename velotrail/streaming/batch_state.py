@@ -30,35 +30,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
+def _has_batches(spark: SparkSession, root: str) -> bool:
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*")
-    statuses = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in (statuses or [])]
-    earlier = [i for i in ids if i < batch_id]
-    return max(earlier) if earlier else None
+    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
+
+
+def delete_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Delete the folder that batch ``batch_id`` wrote under ``root``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(batch_path(root, batch_id))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def read_previous(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame | None:
-    """The state written by the latest batch before ``batch_id``, or None at the start.
+    """The state written by batch ``batch_id - 1``, or None for the first batch.
 
-    Normally that is batch ``batch_id - 1``; the folder listing is only a
-    fallback for a first batch after a gap.
+    Without that state, all that the stream counted so far would be lost, so a
+    missing folder is an error.
     """
-    prev = batch_id - 1
-    if prev < 0:
+    if batch_id == 0:
         return None
-    if not _exists(spark, batch_path(root, prev)):
-        found = _latest_before(spark, root, batch_id)
-        if found is None:
-            return None
-        prev = found
-    return spark.read.schema(schema).parquet(batch_path(root, prev))
+    path = batch_path(root, batch_id - 1)
+    if not _exists(spark, path):
+        raise FileNotFoundError(f"the state of the batch before {batch_id} is missing: {path}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_all(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
     """Every batch's folder under ``root`` (a published output), or None if empty."""
-    if not _exists(spark, root) or _latest_before(spark, root, 1 << 62) is None:
+    if not _exists(spark, root) or not _has_batches(spark, root):
         return None
     return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/batch_id=*")
 
@@ -68,7 +68,6 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 
-
 @contextmanager
 def without_no_data_batches(spark: SparkSession):
     """Start streaming queries inside this block without no-data micro-batches.

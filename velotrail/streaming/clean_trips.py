@@ -40,16 +40,25 @@ class CleanTripsBatches:
 
 
 def start_clean_trips_stream(records: DataFrame, trips_path: str, quarantine_path: str, checkpoint: str,
-                             topic: str = "Topic1", trigger: dict | None = None) -> StreamingQuery:
-    """Start writing validated trips and rejected records of one topic."""
+                             topic: str = "Topic1", trigger: dict | None = None,
+                             exported: bool = True) -> StreamingQuery:
+    """Start writing validated trips and rejected records of one topic.
+
+    Pass ``exported=False`` for a live topic, which holds no copies of records.
+    """
     with without_no_data_batches(records.sparkSession):
-        return (decoded_record_stream(records, topic).writeStream
+        return (decoded_record_stream(records, topic, exported).writeStream
                 .foreachBatch(CleanTripsBatches(trips_path, quarantine_path))
                 .option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "3 seconds"}))
                 .start())
 
 
+def clean_trips_stream(spark: SparkSession, trips_path: str) -> DataFrame:
+    """The validated-trips table as a stream, for jobs that share one decoding."""
+    return spark.readStream.schema(TRIPS_SCHEMA).option("basePath", trips_path).parquet(f"{trips_path}/batch_id=*").select(*TRIP_COLUMNS)
+
+
 def read_clean_trips(spark: SparkSession, trips_path: str) -> DataFrame:
     rows = read_all(spark, trips_path, TRIPS_SCHEMA)
     rows = rows if rows is not None else empty(spark, TRIPS_SCHEMA)

@@ -31,26 +31,25 @@ from velotrail.operators import daily, lateness
 from velotrail.operators.decode import classify_records, trips_of
 from velotrail.sources.topics import RECORD_KEY, write_keyed_records
 from velotrail.streaming.batch_state import (
-    empty, read_all, read_previous, without_no_data_batches, write_batch,
+    delete_batch, empty, read_all, read_previous, without_no_data_batches, write_batch,
 )
 
 METRICS = ("avg_duration", "trip_count", "top_start_station", "top3_stations")
 
 
-def decoded_record_stream(stream: DataFrame, topic: str = "Topic1",
-                          duplicate_horizon: str = "1 hour") -> DataFrame:
+def decoded_record_stream(stream: DataFrame, topic: str = "Topic1", exported: bool = True) -> DataFrame:
     """Distinct decoded records of one topic from a stream of exported or live records.
 
-    Decoding is stateless, so it runs first and the de-duplication state and
-    shuffle hold compact trip columns instead of JSON text.  Exported copies
-    of a record share its arrival time; Spark's streaming de-duplication keeps
-    each (partition, offset) once while its arrival time is within
-    ``duplicate_horizon`` of the newest, then evicts the state.
+    An exported log may hold copies of a record, in any of its files; Spark's
+    streaming de-duplication then keeps each (partition, offset) once, however
+    late it comes.  Its state holds the log positions seen, and so grows with
+    the export.  Decoding is stateless and runs first, so that the shuffle
+    holds compact trip columns instead of JSON text.  A live topic has no copies:
+    pass ``exported=False``, and no state is kept.
     """
     own = stream.filter(F.col("topic") == F.lit(topic)).select(*RECORD_KEY, "arrival_ts", "value")
-    return (classify_records(own)
-            .withWatermark("arrival_ts", duplicate_horizon)
-            .dropDuplicatesWithinWatermark(RECORD_KEY))
+    decoded = classify_records(own)
+    return decoded.dropDuplicates(RECORD_KEY) if exported else decoded
 
 
 @dataclass
@@ -70,6 +69,7 @@ class DailyMetricsBatches:
     metrics: tuple[str, ...] = METRICS
     result_topics: dict[str, str] = field(default_factory=dict)
     kafka_bootstrap_servers: str | None = None
+    _states: list[int] = field(default_factory=list)  # batches whose state this run wrote
 
     @property
     def state_path(self) -> str:
@@ -168,15 +168,25 @@ class DailyMetricsBatches:
             open_from = None if clock is None else _closed_before(clock, self.grace_seconds)
             if open_from is not None:
                 closing = merged.filter(F.col("day") < open_from)
-                self._publish(closing, batch_id)
+                if not closing.isEmpty():
+                    self._publish(closing, batch_id)
                 merged = merged.filter(F.col("day") >= open_from)
             clock_row = spark.createDataFrame([("clock", None, None, clock, None)], _STATE_SCHEMA)
-            write_batch(merged.unionByName(clock_row).coalesce(1), self.state_path, batch_id)
+            write_batch(merged.unionByName(clock_row), self.state_path, batch_id)
+            self._forget_before(spark, batch_id)
             merged.unpersist()
             prior_state.unpersist()
         finally:
             decoded.unpersist()
 
+    def _forget_before(self, spark: SparkSession, batch_id: int) -> None:
+        """Delete states that no batch needs: a replay of this one reads the state before it."""
+        for old in [b for b in self._states if b < batch_id - 1]:
+            delete_batch(spark, self.state_path, old)
+            self._states.remove(old)
+        if batch_id not in self._states:
+            self._states.append(batch_id)
+
     def _publish(self, closing: DataFrame, batch_id: int) -> None:
         """Write the newly closed days; also send them to Kafka when configured.
 
@@ -213,19 +223,29 @@ def start_daily_metrics_stream(records: DataFrame, work_dir: str, checkpoint: st
                                result_topics: dict[str, str] | None = None,
                                trigger: dict | None = None,
                                kafka_bootstrap_servers: str | None = None,
-                               duplicate_horizon: str = "1 hour") -> StreamingQuery:
+                               exported: bool = True) -> StreamingQuery:
     """Start the stream over ``records`` (a streaming DataFrame of topic records).
 
     ``trigger`` defaults to a micro-batch every 3 seconds; pass
-    ``{"availableNow": True}`` to process what is there and stop.  Records
-    must arrive roughly in arrival-time order: one more than
-    ``duplicate_horizon`` older than the newest arrival already seen falls
-    behind the de-duplication watermark and is dropped.
+    ``{"availableNow": True}`` to process what is there and stop.  Pass
+    ``exported=False`` for a live topic (see :func:`decoded_record_stream`).
     """
     handler = DailyMetricsBatches(work_dir, grace_seconds, k, metrics, result_topics or {},
                                   kafka_bootstrap_servers)
-    with without_no_data_batches(records.sparkSession):
-        return (decoded_record_stream(records, topic, duplicate_horizon).writeStream
+    return _started(decoded_record_stream(records, topic, exported), handler, checkpoint, trigger)
+
+
+def start_daily_metrics_from_trips(trips: DataFrame, work_dir: str, checkpoint: str, grace_seconds: float = 0.0, k: int = 3,
+                                   result_topics: dict[str, str] | None = None, trigger: dict | None = None,
+                                   kafka_bootstrap_servers: str | None = None) -> StreamingQuery:
+    """Start the same job over a stream of validated trips, which are decoded already."""
+    handler = DailyMetricsBatches(work_dir, grace_seconds, k, METRICS, result_topics or {}, kafka_bootstrap_servers)
+    return _started(trips.withColumn("reason", F.lit(None).cast("string")), handler, checkpoint, trigger)
+
+
+def _started(decoded: DataFrame, handler: DailyMetricsBatches, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    with without_no_data_batches(decoded.sparkSession):
+        return (decoded.writeStream
                 .foreachBatch(handler)
                 .option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "3 seconds"}))
