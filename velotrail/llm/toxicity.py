@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from velotrail.llm.columns import portions, utf8
 
-GRAMS = (3, 4, 5, 6)
+GRAMS = (3, 4, 5)
 BUCKETS = 1 << 18
 # Labelled documents of each class to learn from, at most.
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 2000
 # Every so many learning documents, one only sets the scale of the scores.
 SCALING_PART = 5
 # Learning documents that an n-gram must occur in to count.
@@ -170,7 +170,10 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     table = sample.select("label", "text").mapInArrow(counted, "label int, buckets array<int>, shares array<float>").toArrow()
     rows = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(table["buckets"], table["shares"])]
     found, weight = table["label"].to_numpy(), rarity(rows)
-    rows = [(b[weight[b] > 0], (s * weight[b])[weight[b] > 0]) for b, s in rows]
+    for i, (buckets, shares) in enumerate(rows):
+        kept = weight[buckets] > 0
+        rows[i] = buckets[kept], shares[kept] * weight[buckets[kept]]
+    del table  # the driver holds one copy of the sample at a time
     sizes = dict(known.where("label IN (0, 1)").groupBy("label").count().collect())
     apart = np.arange(len(rows)) % SCALING_PART == 0
     model = fit([r for r, a in zip(rows, apart) if not a], found[~apart])
