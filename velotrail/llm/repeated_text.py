@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrail.llm.columns import portions, utf8
+from velotrail.llm.columns import portions, saved, utf8
 
 # What ends a unit: line feeds, or an end mark with the white space behind it.
 UNIT_END = re.compile(r"\n+|[.!?…。！？][\"'”’)\]]*[ \t]+")
@@ -65,7 +65,8 @@ def repeated_units(docs: DataFrame) -> DataFrame:
 
     found = docs.where("doc_id IS NOT NULL").mapInArrow(hashed, "doc_id long, unit long, digest long")
     first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return found.join(first.select("digest", "first"), "digest").where(F.struct("doc_id", "unit") > F.col("first")).select("doc_id", "unit")
+    # Saved, so that the join has shuffles of its own, in which Spark can split a very common unit.
+    return found.join(saved(first.select("digest", "first")), "digest").where(F.struct("doc_id", "unit") > F.col("first")).select("doc_id", "unit")
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *,
