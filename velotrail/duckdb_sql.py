@@ -181,6 +181,12 @@ DAILY_TOP_10_RANKED_SQL = _DECODED + "SELECT * FROM ranked WHERE rank <= 10"
 
 DAILY_TRIP_SUMMARY_SQL = _DECODED + "SELECT * FROM summary"
 
+# Days stay open for two more days.
+DAILY_SUMMARY_WITH_TWO_DAYS_GRACE_SQL = _DECODED.replace("INTERVAL 1 DAY", "INTERVAL 3 DAY") + """
+SELECT s.*, c.closing_arrival_ts, c.closing_partition, c.closing_offset
+FROM summary s LEFT JOIN closed c ON c.day = s.date
+"""
+
 _RESULT_MESSAGES = """
 SELECT 'trip-avg-duration-by-day' AS topic, date AS key,
        to_json(struct_pack(date := date, average_trip_duration_seconds := average_trip_duration_seconds,
@@ -339,12 +345,52 @@ SELECT a.date, a.average_trip_duration_seconds, a.trip_count, t.station AS top_s
 FROM avg_duration a JOIN top_start t USING (date) JOIN top3 s USING (date)
 """
 
+CSV_CLOSED_DAY_SUMMARY_SQL = CSV_DAILY_SUMMARY_SQL + "WHERE a.date < (SELECT max(date) FROM avg_duration)"
+
 CSV_REJECTED_ROWS_SQL = _CSV_DECODED + """
 SELECT source_file, row_no, reason FROM decoded WHERE reason IS NOT NULL
 UNION ALL
 SELECT source_file, row_no, 'late' FROM marked WHERE late
 """
 
+# -- stations and bikes ------------------------------------------------------------
+
+_BLANK = r"regexp_full_match(coalesce({0}, ''), '[\t\n\x0B\f\r\x1C-\x1F \x{{1680}}\x{{2000}}-\x{{2006}}\x{{2008}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{205F}}\x{{3000}}]*')"
+_TIME = (r"CASE WHEN regexp_full_match({0}, '\d{{4}}-\d{{2}}-\d{{2}}[ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{{1,9}})?)?') "
+         r"THEN TRY_CAST(regexp_replace(replace({0}, 'T', ' '), '(\.\d{{6}})\d+', '\1') AS TIMESTAMP) END")
+
+_BIKE_TRIPS = f"""
+WITH timed AS (
+    SELECT *, {_TIME.format("start_time")} AS starts, {_TIME.format("end_time")} AS ends FROM trip_rows
+),
+usable AS (
+    SELECT *, row_number() OVER (PARTITION BY CASE WHEN {_BLANK.format("trip_id")} THEN (source_file, row_no::VARCHAR) ELSE ('', trip_id) END
+                                 ORDER BY source_file, row_no) AS copy
+    FROM timed WHERE starts >= TIMESTAMP '1970-01-01' AND ends >= TIMESTAMP '1970-01-01'
+     AND NOT {_BLANK.format("from_station_id")} AND NOT {_BLANK.format("to_station_id")} AND NOT %s
+),
+bike_trips AS (SELECT * FROM usable WHERE copy = 1)
+"""
+
+STATION_STOCK_NEEDS_SQL = _BIKE_TRIPS % "false" + """
+, moves AS (
+    SELECT strftime(starts, '%Y-%m-%d') AS date, from_station_id AS station_id, starts AS moment, -1 AS change FROM bike_trips
+    UNION ALL SELECT strftime(ends, '%Y-%m-%d'), to_station_id, ends, 1 FROM bike_trips
+),
+levels AS (SELECT *, sum(change) OVER (PARTITION BY date, station_id ORDER BY moment) AS level FROM moves)
+SELECT date, station_id, count_if(change < 0)::BIGINT AS departures, count_if(change > 0)::BIGINT AS arrivals,
+       greatest(0, -min(level))::BIGINT AS bikes_needed, greatest(0, max(level))::BIGINT AS docks_needed
+FROM levels GROUP BY ALL
+"""
+
+BIKE_RELOCATIONS_SQL = _BIKE_TRIPS % _BLANK.format("bikeid") + """
+SELECT * FROM (
+    SELECT source_file, row_no, bikeid, lag(to_station_id) OVER bike AS moved_from, from_station_id AS moved_to,
+           lag(ends) OVER bike AS last_seen, starts AS next_seen
+    FROM bike_trips WINDOW bike AS (PARTITION BY bikeid ORDER BY starts, source_file, row_no))
+WHERE moved_from <> moved_to
+"""
+
 # -- customers table -------------------------------------------------------------
 
 CUSTOMER_ROWS_SQL = "SELECT customer_id, first_name, last_name, email FROM customer_rows"

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrail.operators import audit, daily, decode, ingest, lateness
+from velotrail.operators import audit, bikes, daily, decode, ingest, lateness
 from velotrail.plans import csv_backfill, topic_backfill
 from velotrail.sources import tables
 from velotrail.sources.topics import read_topic_export, topic_records
+from velotrail.sources.trip_csv import read_trip_csv
 from velotrail.session import new_work_dir
 from velotrail.streaming import clean_trips, daily_metrics
 from velotrail.streaming.sources import exported_records_stream
@@ -193,6 +194,11 @@ def daily_trip_metrics_backfill_closed(spark: SparkSession, data_dir: str) -> Da
     return daily_trip_metrics_backfill(spark, data_dir, closed_only=True)
 
 
+def daily_metrics_with_grace(spark: SparkSession, data_dir: str, grace_seconds: float = 2 * 86_400) -> DataFrame:
+    """The four results per day, and what closed it, when days stay open for late trips (two days by default)."""
+    return topic_backfill.daily_summary_with_closings(_trips_table(spark, data_dir), grace_seconds)
+
+
 # -- audits --------------------------------------------------------------------
 
 def intake_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +261,36 @@ def trip_csv_ingest(spark: SparkSession, data_dir: str, max_records: int = 0,
     return spark.read.parquet(path).select("topic", "key", "value")
 
 
+def files_to_daily_results(spark: SparkSession, csv_path: str, max_records: int = 0, topics: tuple[str, ...] = ingest.INPUT_TOPICS,
+                           result_topics: dict[str, str] | None = None, stamp: str | None = None) -> DataFrame:
+    """From trip CSV files to the final daily results, by way of the topics.
+
+    Publishes the files' rows as events to every input topic, computes the closed
+    days from the first topic's events in the order of their ids, publishes the
+    four result topics, and returns what these hold, one row per day.
+    """
+    rows = read_trip_csv(spark, csv_path)
+    published = _published(spark, ingest.ingest_events(rows, stamp or ingest.format_stamp(), max_records, topics), "topics")
+    # One log partition, in which events arrive in the order of their ids.
+    records = published.select("topic", F.lit(0).alias("kafka_partition"), F.col("key").cast("long").alias("kafka_offset"),
+                               F.timestamp_seconds(F.lit(0)).alias("arrival_ts"), "key", "value")
+    trips = topic_backfill.materialize(spark, topic_backfill.topic_trips(records, topics[0]), "trips")
+    results = topic_backfill.daily_metrics_backfill(trips, closed_only=True, result_topics=result_topics)
+    return daily.results_by_day(_published(spark, results, "result-topics"), result_topics)
+
+
+# -- stations and bikes ------------------------------------------------------------------
+
+def station_stock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and station: the bikes and free docks it must have at midnight never to run out of either."""
+    return bikes.station_stock_needs(_trip_rows(spark, data_dir))
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time a bike was moved between stations without a trip."""
+    return bikes.bike_relocations(_trip_rows(spark, data_dir))
+
+
 # -- CSV backfill ---------------------------------------------------------------------
 
 def csv_backfill_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ UTF-8 bytes, which orders by code point).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrail.functions import round_half_up
@@ -103,6 +103,23 @@ def daily_summary(kept: DataFrame, k: int = 3) -> DataFrame:
                     "top_start_station", "top_start_trip_count", "top_3_stations"))
 
 
+def results_by_day(messages: DataFrame, topics: dict[str, str] | None = None) -> DataFrame:
+    """The daily summary read back from the (topic, key, value) records of the four result topics."""
+    t = {**RESULT_TOPICS, **(topics or {})}
+
+    def result(name: str, schema: str) -> Column:
+        return F.max(F.when(F.col("topic") == t[name], F.from_json("value", schema)))
+
+    return (messages.groupBy(F.col("key").alias("date"))
+            .agg(result("avg_duration", "average_trip_duration_seconds double").alias("_avg"),
+                 result("trip_count", "trip_count bigint").alias("_count"),
+                 result("top_start_station", "station string, trip_count bigint").alias("_start"),
+                 result("top3_stations", f"top_3_stations {STATION_COUNT_TYPE}").alias("_top3"))
+            .select("date", "_avg.average_trip_duration_seconds", "_count.trip_count",
+                    F.col("_start.station").alias("top_start_station"),
+                    F.col("_start.trip_count").alias("top_start_trip_count"), "_top3.top_3_stations"))
+
+
 def result_messages(summary: DataFrame, topics: dict[str, str] | None = None) -> DataFrame:
     """The four keyed result messages per day from a daily summary.
 

@@ -47,6 +47,19 @@ def daily_summary_of_trips(trips: DataFrame, grace_seconds: float = 0.0, k: int
     return summary
 
 
+def daily_summary_with_closings(trips: DataFrame, grace_seconds: float, k: int = 3) -> DataFrame:
+    """The daily summary with days open for a grace period, and the record that closed each day.
+
+    The closing columns are null for a day still open.
+    """
+    closings = lateness.day_closings(trips, lateness.TOPIC_ORDER, grace_seconds).select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_idx").cast("int")).cast("string").alias("date"),
+        F.col("close_pos.arrival_ts").alias("closing_arrival_ts"),
+        F.col("close_pos.kafka_partition").alias("closing_partition"),
+        F.col("close_pos.kafka_offset").alias("closing_offset"))
+    return daily_summary_of_trips(trips, grace_seconds, k).join(closings, "date", "left")
+
+
 def daily_metrics_backfill(trips: DataFrame, grace_seconds: float = 0.0, closed_only: bool = False,
                            result_topics: dict[str, str] | None = None, k: int = 3) -> DataFrame:
     """The four keyed result topics as ``(topic, key, value)`` rows."""

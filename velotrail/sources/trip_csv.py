@@ -91,4 +91,4 @@ def write_trip_csv(rows: DataFrame, path: str) -> None:
     """
     (rows.repartition("source_file").sortWithinPartitions("source_file", "row_no")
      .select("source_file", *CSV_COLUMNS)
-     .write.options(**CSV_OPTIONS).option("emptyValue", '""').partitionBy("source_file").csv(path))
+     .write.options(**CSV_OPTIONS).option("emptyValue", '""').option("maxRecordsPerFile", 0).partitionBy("source_file").csv(path))

@@ -27,7 +27,7 @@ def kafka_records_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     return from_kafka_rows(rows)
 
 
-def csv_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def csv_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream trip CSV files as they arrive, every column read as text.
 
     Files are read whole (quoted cells may hold line breaks) and taken oldest
