@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from velotrail import jobs
-from velotrail.__main__ import job_names, main
+from velotrail.__main__ import job_names, main, setting
 from velotrail.operators import ingest
 
 
@@ -22,6 +22,13 @@ def test_run_writes_the_result(spark, sf001):
     assert written == sorted(map(tuple, jobs.daily_trip_count(spark, sf001).collect()))
 
 
+def test_settings_reach_the_job(spark, sf001):
+    assert [setting(s) for s in ("k=5", "stamp=now", 'topics=["a", "b"]')] == [("k", 5), ("stamp", "now"), ("topics", ("a", "b"))]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/first"
+    assert main(["run", "first_n_trip_rows", sf001, "--set", "n=3", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 3
+
+
 def test_publish_reports_what_was_written(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/trip_rows.parquet")
     events = ingest.ingest_events(rows, "2024-01-01T00:00:00Z", max_records=7)
