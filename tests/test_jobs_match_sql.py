@@ -36,6 +36,7 @@ CASES = [
     ("csv_backfill_daily_metrics", q.CSV_DAILY_SUMMARY_SQL, ()),
     ("csv_rejected_rows", q.CSV_REJECTED_ROWS_SQL, ()),
     ("daily_metrics_with_grace", q.DAILY_SUMMARY_WITH_TWO_DAYS_GRACE_SQL, ()),
+    ("live_daily_results_table", q.FIRST_ARRIVALS_SUMMARY_SQL, ()),
     ("station_stock_needs", q.STATION_STOCK_NEEDS_SQL, ()),
     ("bike_relocations", q.BIKE_RELOCATIONS_SQL, ()),
     ("customers_table_script", q.CUSTOMER_ROWS_SQL, ()),
@@ -53,7 +54,8 @@ def test_job_matches_sql(spark, sf001, name, sql, json_cols):
 @pytest.mark.parametrize("name,sql,json_cols", [c for c in CASES if c[0] in (
     "decode_trips", "rejected_events", "late_trips", "closed_days", "daily_trip_summary",
     "duplicate_deliveries", "topic_mirror_gaps", "csv_backfill_daily_metrics", "csv_rejected_rows",
-    "number_trip_rows", "customers_reload", "parse_event_envelopes", "daily_metrics_with_grace", "station_stock_needs", "bike_relocations", "intake_quality_summary")],
+    "number_trip_rows", "customers_reload", "parse_event_envelopes", "daily_metrics_with_grace", "live_daily_results_table",
+    "station_stock_needs", "bike_relocations", "intake_quality_summary")],
     ids=lambda c: c if isinstance(c, str) else None)
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name, sql, json_cols):
     """The small table copy with nulls, repeated rows and repeated keys."""

@@ -15,7 +15,7 @@ from velotrail import duckdb_sql as q
 from velotrail import jobs
 from velotrail.operators.decode import classify_records
 from velotrail.sources.topics import EXPORT_SCHEMA, read_topic_export
-from velotrail.streaming import clean_trips, daily_metrics
+from velotrail.streaming import clean_trips, daily_metrics, live_results
 from velotrail.streaming.sources import exported_records_stream
 from tests.helpers import assert_same
 
@@ -93,8 +93,8 @@ def test_stream_over_many_batches_equals_backfill(spark, sf001):
         jobs.daily_trip_metrics_backfill_closed(spark, sf001))
 
 
-def _event(offset: int, arrival: str, start: str) -> tuple:
-    payload = {"start_time": start, "tripduration": "60", "from_station_name": "A", "to_station_name": "B"}
+def _event(offset: int, arrival: str, start: str, **fields) -> tuple:
+    payload = {"start_time": start, "tripduration": "60", "from_station_name": "A", "to_station_name": "B", **fields}
     return "Topic1", 0, offset, dt.datetime.fromisoformat(arrival), str(offset), json.dumps({"payload": payload})
 
 
@@ -127,3 +127,34 @@ def test_results_from_the_trips_table_equal_the_backfill(spark, sf001):
     want = jobs.daily_trip_summary(spark, sf001).join(closed, "date", "left_semi")
     got = jobs.stream_daily_metrics_from_clean_trips(spark, sf001)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
+
+
+def test_live_results_show_the_open_day_and_count_resent_trips_once(spark):
+    """Each run takes one more file; a trip's earlier arrival comes last and moves it to another day."""
+    folder, work = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day_1, day_2 = "2022-10-01 08:00:00", "2022-10-02 08:00:00"
+    resent = _event(7, "2022-10-02 09:00:00", day_2, trip_id="1", tripduration="0.1", from_station_name="C")
+    files = [
+        ([resent, resent, _event(8, "2022-10-02 09:00:00", day_2, trip_id=" "), _event(9, "2022-10-02 09:01:00", day_2, trip_id=" ")],
+         [("2022-10-02", 40.03, 3, "A", 2)]),
+        ([resent, _event(10, "2022-10-02 09:02:00", day_1, trip_id="1"), _event(11, "2022-10-02 09:03:00", day_1, trip_id="01")],
+         [("2022-10-01", 60.0, 1, "A", 1), ("2022-10-02", 40.03, 3, "A", 2)]),
+        ([_event(1, "2022-10-01 09:00:00", day_1, trip_id="1", tripduration="30")],
+         [("2022-10-01", 45.0, 2, "A", 2), ("2022-10-02", 60.0, 2, "A", 2)]),
+    ]
+    assert live_results.current_results(spark, work).count() == 0
+    for rows, want in files:
+        spark.createDataFrame(rows, EXPORT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        live_results.start_live_results(exported_records_stream(spark, folder), work, f"{work}/checkpoint",
+                                        trigger={"availableNow": True}).awaitTermination()
+        assert sorted(tuple(r)[:5] for r in live_results.current_results(spark, work).collect()) == want
+
+
+def test_live_results_over_many_batches_equal_sql(spark, sf001):
+    folder, work = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, f in enumerate(reversed(_split_by_arrival(spark, sf001, 4))):  # the newest arrivals come first
+        _publish(f, folder, i)
+    live_results.start_live_results(exported_records_stream(spark, folder, max_files_per_trigger=1), work, f"{work}/checkpoint",
+                                    trigger={"availableNow": True}).awaitTermination()
+    assert_same(live_results.current_results(spark, work), sf001, q.FIRST_ARRIVALS_SUMMARY_SQL)
+    assert len(os.listdir(f"{work}/results")) == 2

@@ -187,6 +187,16 @@ SELECT s.*, c.closing_arrival_ts, c.closing_partition, c.closing_offset
 FROM summary s LEFT JOIN closed c ON c.day = s.date
 """
 
+# Late trips count; of trips with one trip_id, only the first to arrive does.
+FIRST_ARRIVALS_SUMMARY_SQL = _DECODED.replace("kept AS (SELECT * FROM marked WHERE NOT late)", r"""
+named AS (SELECT *, coalesce(json_extract_string(value, '$.payload.trip_id'), '') AS trip_id FROM trips),
+kept AS (
+    SELECT * FROM named QUALIFY row_number() OVER (
+        PARTITION BY trip_id, CASE WHEN regexp_full_match(trip_id, '[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]*')
+                                   THEN (kafka_partition, kafka_offset) END
+        ORDER BY arrival_ts, kafka_partition, kafka_offset) = 1
+)""") + "SELECT * FROM summary"
+
 _RESULT_MESSAGES = """
 SELECT 'trip-avg-duration-by-day' AS topic, date AS key,
        to_json(struct_pack(date := date, average_trip_duration_seconds := average_trip_duration_seconds,

@@ -18,7 +18,7 @@ from velotrail.sources import tables
 from velotrail.sources.topics import read_topic_export, topic_records
 from velotrail.sources.trip_csv import read_trip_csv
 from velotrail.session import new_work_dir
-from velotrail.streaming import clean_trips, daily_metrics
+from velotrail.streaming import clean_trips, daily_metrics, live_results
 from velotrail.streaming.sources import exported_records_stream
 
 INPUT_TOPIC = "Topic1"
@@ -426,6 +426,14 @@ def stream_daily_metrics_from_clean_trips(spark: SparkSession, data_dir: str) ->
         "date", "average_trip_duration_seconds", "trip_count", "top_start_station", "top_start_trip_count", "top_3_stations"])
 
 
+def live_daily_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the input topic into a table of daily results that shows the open day and counts resent trips once."""
+    work_dir = new_work_dir(spark, "live-daily-results")
+    live_results.start_live_results(
+        _message_stream(spark, data_dir), work_dir, f"{work_dir}/checkpoint", trigger=_ONCE).awaitTermination()
+    return live_results.current_results(spark, work_dir)
+
+
 def _streamed_trips(spark: SparkSession, data_dir: str) -> str:
     """Run the clean-trips stream over what is there; returns the folder of its trips table."""
     work_dir = new_work_dir(spark, "clean-trips-stream")

@@ -51,13 +51,13 @@ def _parsed(records: DataFrame) -> DataFrame:
     return computed_once(records, "_v", F.expr("try_parse_json(value)"))
 
 
-def payload_fields(v: Column) -> Column:
-    """The four trip fields of an object payload, or null when there is none.
+def payload_fields(v: Column, more: tuple[str, ...] = ()) -> Column:
+    """The four trip fields of an object payload, and ``more``, or null when there is none.
 
     A string field keeps its text, a number becomes its JSON text and a
     missing or JSON-null field is null.
     """
-    return F.try_variant_get(v, "$.payload", _PAYLOAD_TYPE)
+    return F.try_variant_get(v, "$.payload", _PAYLOAD_TYPE[:-1] + "".join(f",{name}:string" for name in more) + ">")
 
 
 def with_trip_fields(df: DataFrame, start_time: Column, tripduration: Column, origin: Column,
@@ -99,16 +99,17 @@ def with_trip_fields(df: DataFrame, start_time: Column, tripduration: Column, or
     )
 
 
-def classify_records(records: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Decode every record; ``reason`` is null for a trip.
 
     Input needs ``kafka_partition, kafka_offset, arrival_ts, value``.  Output
     has those keys, ``reason``, the trip columns (meaningful when reason is
     null), ``blank_fields``, the duration flags, and ``value`` kept only for
-    rejected records so that shuffles downstream stay compact.
+    rejected records so that shuffles downstream stay compact.  ``more`` names
+    further payload fields to keep as text.
     """
-    p = computed_once(_parsed(records), "_p", payload_fields(F.col("_v")))
-    flagged = p.select(*RECORD_KEY, "arrival_ts", "value", "_p",
+    p = computed_once(_parsed(records), "_p", payload_fields(F.col("_v"), more))
+    flagged = p.select(*RECORD_KEY, "arrival_ts", "value", "_p", *(F.col("_p").getField(name).alias(name) for name in more),
                        F.col("_v").isNull().alias("_bad_json"), F.col("_p").isNull().alias("_no_payload"))
     fields = with_trip_fields(flagged, F.col("_p.start_time"), F.col("_p.tripduration"),
                               F.col("_p.from_station_name"), F.col("_p.to_station_name")).drop("_p")
@@ -121,7 +122,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         *RECORD_KEY, "arrival_ts", "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         "start_time", "tripduration", "from_station_name", "to_station_name",
-        "event_time", "day", "blank_fields", "duration_unparsed", "duration_grouped",
+        "event_time", "day", "blank_fields", "duration_unparsed", "duration_grouped", *more,
     )
 
 

@@ -11,13 +11,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Keeps the state of streams on the executors' disks instead of the JVM heap.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 # Settings a production session should carry.  AQE re-plans joins against the
 # small per-day tables as broadcasts at runtime and splits skewed partitions;
 # RocksDB keeps the streams' de-duplication state off the JVM heap and commits
 # it through a changelog.
 RECOMMENDED_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    **ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",

@@ -36,6 +36,13 @@ def _has_batches(spark: SparkSession, root: str) -> bool:
     return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
 
 
+def newest_batch(spark: SparkSession, root: str) -> int | None:
+    """The last batch whose folder under ``root`` is complete, or None."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
+
+
 def delete_batch(spark: SparkSession, root: str, batch_id: int) -> None:
     """Delete the folder that batch ``batch_id`` wrote under ``root``."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(batch_path(root, batch_id))
@@ -67,23 +74,30 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-
 @contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply ``settings`` inside this block, and restore the session's own after it.
+
+    A streaming query copies the session's settings when it starts, so they hold
+    for the queries started here.
+    """
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def without_no_data_batches(spark: SparkSession):
     """Start streaming queries inside this block without no-data micro-batches.
 
-    A query copies the session's settings when it starts, so the setting
-    holds for the queries started here and the session is restored after.
     The handlers here only act on new data, so state eviction can wait for
     the next batch that brings data.
     """
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    return session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
