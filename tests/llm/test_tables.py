@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from velotrail.llm import chat_format, mixing, vector_search
@@ -51,7 +52,9 @@ def test_mix_meets_its_targets(spark, documents):
     assert mixing.mixed(docs.where("false")).count() == 0
 
 
-def test_nearest_vectors_against_brute_force(spark):
+@pytest.mark.parametrize("list_part", [20_000, 7])
+def test_nearest_vectors_against_brute_force(spark, monkeypatch, list_part):
+    monkeypatch.setattr(vector_search, "LIST_PART", list_part)
     random_ = np.random.default_rng(12)
     vectors = random_.normal(0, 1, (1500, 24)) + 2 * random_.normal(0, 1, (12, 24))[np.arange(1500) % 12]
     vectors[100:400] = vectors[100]  # a group of copies

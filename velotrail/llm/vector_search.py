@@ -21,7 +21,8 @@ from velotrail.llm.columns import saved
 
 # Vectors to place centres by and to measure the search on, at most.
 TRAINING_ROWS = 20_000
-# Vectors that one task holds of a list; larger lists are cut.
+# Vectors, and queries, of a list that meet in one task; larger lists are cut into parts, and every
+# part of the vectors meets every part of the queries.
 LIST_PART = 20_000
 BLOCK = 16
 # How sure a candidate's rejection is: the test's width in standard errors.
@@ -119,11 +120,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id", embe
         return nearest_lists.asNondeterministic()("vector")
 
     listed = saved(distinct.withColumn("list", lists_of(1)[0]))
+    searches = saved(asked.select("vector").distinct().withColumn("list", F.explode(lists_of(centres.probes))))
+
+    def parts_of(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("list").agg(F.ceil(F.count("*") / LIST_PART).cast("int").alias(name))
+
     # At most one row per centre, and there are no more centres than sampled vectors.
-    parts = F.broadcast(listed.groupBy("list").agg(F.ceil(F.count("*") / LIST_PART).cast("int").alias("parts")))
-    candidates = listed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vector"), F.col("parts")).cast("int"))
-    searches = (asked.select("vector").distinct().withColumn("list", F.explode(lists_of(centres.probes))).join(parts, "list")
-                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    parts = F.broadcast(parts_of(listed, "parts").join(parts_of(searches, "query_parts"), "list"))
+
+    def one_of(count: str):
+        return F.pmod(F.xxhash64("vector"), F.col(count)).cast("int")
+
+    def each_of(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    place = ["list", "part", "query_part"]
+    candidates = listed.join(parts, "list").withColumn("part", one_of("parts")).withColumn("query_part", each_of("query_parts"))
+    searches = searches.join(parts, "list").withColumn("part", each_of("parts")).withColumn("query_part", one_of("query_parts"))
 
     def search(asked_here: pa.Table, held: pa.Table) -> pa.Table:
         columns: dict[str, list] = {"query": [], "ids": [], "score": []}
@@ -140,8 +153,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id", embe
                     columns["score"].append(float(scores[i]))
         return pa.table(columns, pa.schema([("query", pa.list_(pa.float64())), ("ids", pa.list_(pa.int64())), ("score", pa.float64())]))
 
-    found = searches.select("list", "part", "vector").groupBy("list", "part").cogroup(
-        candidates.select("list", "part", "vector", "ids").groupBy("list", "part")).applyInArrow(
+    found = searches.select(*place, "vector").groupBy(place).cogroup(
+        candidates.select(*place, "vector", "ids").groupBy(place)).applyInArrow(
         search, "query array<double>, ids array<long>, score double")
     best = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.col("ids")[0])))
     shortlist = best.where(F.col("place") <= k + 1).select("query", F.explode("ids").alias("vec_id"), "score")
