@@ -78,7 +78,7 @@ def test_lateness_equals_running_maximum(spark, trips, grace_hours):
 
 
 def test_daily_results_conserve_trips(spark, sf001):
-    kept = jobs._kept(spark, sf001)
+    kept = jobs._kept(spark, sf001, *jobs.RESULT_COLUMNS)
     counts = {r.date: r.trip_count for r in daily.daily_trip_count(kept).collect()}
     deps = daily.station_departures(kept).groupBy("date").agg(F.sum("trip_count").alias("n")).collect()
     acts = daily.station_activity(kept).groupBy("date").agg(F.sum("trip_count").alias("n")).collect()

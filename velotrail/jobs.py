@@ -123,7 +123,7 @@ def late_trips(spark: SparkSession, data_dir: str, grace_seconds: float = 0.0) -
 
 def closed_days(spark: SparkSession, data_dir: str, grace_seconds: float = 0.0) -> DataFrame:
     """Final days and the record that closed each."""
-    return lateness.closed_days(_trips_table(spark, data_dir, ()), grace_seconds)
+    return lateness.closed_days(decode_trips(spark, data_dir), grace_seconds)
 
 
 # -- daily results -------------------------------------------------------------

@@ -92,15 +92,28 @@ def daily_top3_stations(kept: DataFrame, k: int = 3) -> DataFrame:
 
 
 def daily_summary(kept: DataFrame, k: int = 3) -> DataFrame:
-    """All four daily results side by side, one row per day."""
-    avg = daily_avg_duration(kept)
-    top = top_start_station(station_departures(kept)).select(
-        "date", F.col("station").alias("top_start_station"),
-        F.col("trip_count").alias("top_start_trip_count"))
-    top3 = daily_top3_stations(kept, k)
-    return (avg.join(top, "date").join(top3, "date")
-            .select("date", "average_trip_duration_seconds", "trip_count",
-                    "top_start_station", "top_start_trip_count", "top_3_stations"))
+    """All four daily results side by side, one row per day, from one pass over the trips.
+
+    Counts per (day, station) carry all that the results need.  A day's
+    stations are then ranked together: they are few, however many trips it has.
+    """
+    def end(station: str, starts: int, duration: Column) -> Column:
+        return F.struct(F.col(station).alias("station"), F.lit(starts).alias("starts"), duration.alias("duration"))
+
+    ends = F.explode(F.array(end("from_station_name", 1, F.col("tripduration")), end("to_station_name", 0, F.lit(0.0))))
+    stations = (kept.select("day", ends.alias("_e")).groupBy(F.col("day").alias("date"), F.col("_e.station").alias("station"))
+                .agg(F.sum("_e.starts").alias("starts"), F.sum("_e.duration").alias("duration"), F.count(F.lit(1)).alias("trip_count")))
+    by_activity = Window.partitionBy("date").orderBy(F.col("trip_count").desc(), "station")
+    ranked = stations.withColumn("rank", F.row_number().over(by_activity))
+    top = F.sort_array(F.collect_list(F.when(F.col("rank") <= k, F.struct("rank", "station", "trip_count"))))
+    days = ranked.groupBy("date").agg(
+        F.sum("duration").alias("duration"), F.sum("starts").alias("trips"), top.alias("top"),
+        F.min(F.struct((-F.col("starts")).alias("neg"), "station")).alias("start"))
+    return days.select("date", round_half_up(F.col("duration") / F.col("trips")).alias("average_trip_duration_seconds"),
+                       F.col("trips").alias("trip_count"), F.col("start.station").alias("top_start_station"),
+                       (-F.col("start.neg")).alias("top_start_trip_count"),
+                       F.transform("top", lambda x: F.struct(x["station"].alias("station"), x["trip_count"].alias("trip_count")))
+                       .alias("top_3_stations"))
 
 
 def results_by_day(messages: DataFrame, topics: dict[str, str] | None = None) -> DataFrame:

@@ -71,35 +71,45 @@ def column_order(column: str) -> ArrivalOrder:
                         lambda df, keys: df.groupBy(*keys).agg(F.min(column).alias("first_pos")))
 
 
+def day_text(day_idx: Column) -> Column:
+    """The day as yyyy-MM-dd."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), day_idx.cast("int")).cast("string")
+
+
 def grace_micros(grace_seconds: float) -> int:
     return int(round(grace_seconds * MICROS_PER_SECOND))
 
 
-def day_closings(trips: DataFrame, order: ArrivalOrder = TOPIC_ORDER,
-                 grace_seconds: float = 0.0) -> DataFrame:
-    """Per trip day, the position of the first trip that closes it.
+def day_positions(trips: DataFrame, order: ArrivalOrder = TOPIC_ORDER, grace_seconds: float = 0.0) -> DataFrame:
+    """(day_idx, first_pos, close_pos): where each day's first trip and the first trip that closes it arrived.
 
-    Columns ``day_idx`` (days since 1970-01-01) and ``close_pos``; days that
-    are never closed are absent.  The result has at most one row per day.
+    ``day_idx`` counts days since 1970-01-01.  Either position is null where
+    there is no such trip.  The result has at most one row per calendar day, and
+    comes from one pass over the trips.
     """
     shift = grace_micros(grace_seconds)
     if shift == 0:
         # Without grace a trip's shifted day is its own day: one row per day.
         keyed = trips.select("*", day_index(F.col("event_time")).alias("idx"))
-        days = order.first(keyed, ["idx"])
+        days = order.first(keyed, ["idx"]).select("idx", "first_pos", F.col("first_pos").alias("closer_pos"))
     else:
         keyed = trips.select("*", day_index(F.col("event_time")).alias("day_idx"),
                              day_index(F.col("event_time"), shift).alias("closer_idx"))
         per_day = order.first(keyed, ["day_idx", "closer_idx"])
-        pos_type = per_day.schema["first_pos"].dataType
-        # Every trip day needs a row, closer or not; closers carry positions.
-        days = (per_day.select(F.col("day_idx").alias("idx"), F.lit(None).cast(pos_type).alias("first_pos"))
-                .unionByName(per_day.select(F.col("closer_idx").alias("idx"), "first_pos"))
-                .groupBy("idx").agg(F.min("first_pos").alias("first_pos")))
+        nothing = F.lit(None).cast(per_day.schema["first_pos"].dataType)
+        both = F.array(F.struct(F.col("day_idx").alias("idx"), F.col("first_pos"), nothing.alias("closer_pos")),
+                       F.struct(F.col("closer_idx").alias("idx"), nothing.alias("first_pos"), F.col("first_pos").alias("closer_pos")))
+        days = (per_day.select(F.explode(both).alias("_d")).select("_d.*")
+                .groupBy("idx").agg(F.min("first_pos").alias("first_pos"), F.min("closer_pos").alias("closer_pos")))
     # One row per calendar day: the window's single partition is tiny.
     later = Window.orderBy(F.col("idx").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return (days.select(F.col("idx").alias("day_idx"), F.min("first_pos").over(later).alias("close_pos"))
-            .filter(F.col("close_pos").isNotNull()))
+    return days.select(F.col("idx").alias("day_idx"), "first_pos", F.min("closer_pos").over(later).alias("close_pos"))
+
+
+def day_closings(trips: DataFrame, order: ArrivalOrder = TOPIC_ORDER,
+                 grace_seconds: float = 0.0) -> DataFrame:
+    """Per day, the position of the first trip that closes it; days that are never closed are absent."""
+    return day_positions(trips, order, grace_seconds).select("day_idx", "close_pos").filter(F.col("close_pos").isNotNull())
 
 
 def mark_late(trips: DataFrame, order: ArrivalOrder = TOPIC_ORDER,
@@ -139,13 +149,10 @@ def late_trips(trips: DataFrame, grace_seconds: float = 0.0) -> DataFrame:
 def closed_days(trips: DataFrame, grace_seconds: float = 0.0) -> DataFrame:
     """Days holding a kept trip that a later trip has closed, with the closer.
 
-    Kept trips of a day all arrive before its closing trip, so the first
-    closer after the day's first kept trip is the day's first closer overall.
+    A day has a kept trip exactly when its first trip arrived before its closing one.
     """
-    kept_days = (mark_late(trips, TOPIC_ORDER, grace_seconds).filter(~F.col("late"))
-                 .select("day_idx", "day").distinct())
-    return (kept_days.join(day_closings(trips, TOPIC_ORDER, grace_seconds), "day_idx")
-            .select("day",
+    return (day_positions(trips, TOPIC_ORDER, grace_seconds).filter(F.col("first_pos") < F.col("close_pos"))
+            .select(day_text(F.col("day_idx")).alias("day"),
                     F.col("close_pos.arrival_ts").alias("closing_arrival_ts"),
                     F.col("close_pos.kafka_partition").alias("closing_partition"),
                     F.col("close_pos.kafka_offset").alias("closing_offset")))

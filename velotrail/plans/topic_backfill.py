@@ -53,7 +53,7 @@ def daily_summary_with_closings(trips: DataFrame, grace_seconds: float, k: int =
     The closing columns are null for a day still open.
     """
     closings = lateness.day_closings(trips, lateness.TOPIC_ORDER, grace_seconds).select(
-        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day_idx").cast("int")).cast("string").alias("date"),
+        lateness.day_text(F.col("day_idx")).alias("date"),
         F.col("close_pos.arrival_ts").alias("closing_arrival_ts"),
         F.col("close_pos.kafka_partition").alias("closing_partition"),
         F.col("close_pos.kafka_offset").alias("closing_offset"))
