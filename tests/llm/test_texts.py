@@ -31,6 +31,24 @@ def test_repeated_passages_go_and_clean_text_stays(spark, documents):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 5, 6, 7]
 
 
+def test_passages_that_begin_and_end_within_sentences_go(spark, documents):
+    pick = random.Random(13)
+
+    def words(n):
+        return sentence(pick, n)[:-1]
+
+    passages = [words(50), f"{words(17)}. {words(16)}. {words(17)}"]
+    own = [words(30) for _ in range(8)]
+    texts = [f"{own[2 * i]} {passages[i % 2]} {own[2 * i + 1]}" for i in range(4)]
+    rows = {r.doc.doc_id: r for r in repeated_text.without_repeats(documents([*texts, "ha " * 100])).collect()}
+    assert [rows[i].text for i in (1, 2)] == texts[:2]
+    for i in (2, 3):
+        kept = rows[i + 1].text
+        assert kept.startswith(own[2 * i]) and kept.endswith(own[2 * i + 1])
+        assert len(kept.split()) <= 60 + 30
+    assert 20 <= len(rows[5].text.split()) < 40  # the first occurrence within a text stays whole
+
+
 def test_counts_equal_plain_ones(spark, documents):
     pick = random.Random(6)
     texts = [None, "", "a b c d e", "a b c d e a b c d e", "x\nx\n \n \nx y\nx", "é#$ a|b\n"]
