@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from velotrail.llm import simhash
+from velotrail.llm import repeated_text, simhash
 from velotrail.llm.components import connected_components
 from velotrail.llm.xxh64 import hash_slices
 
@@ -75,3 +75,15 @@ def test_one_document_of_each_group_stays(spark, documents):
     assert sorted(r.doc_id for r in simhash.one_of_each_group(docs).collect()) == [1, 3, 4]
     assert simhash.one_of_each_group(docs).columns == docs.columns
     assert simhash.near_duplicates(docs.where(F.lit(False))).count() == 0
+
+
+def test_rows_with_repeated_or_missing_ids_are_told_apart(spark):
+    pick = random.Random(14)
+    a, b, c, d = (" ".join(f"w{pick.randrange(10**6)}" for _ in range(40)) for _ in range(4))
+    rows = [(None, a), (7, a), (7, a), (7, b), (3, b), (None, c), (None, c), (7, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {(3, b), (7, a), (7, d), (None, c)}
+    for kept in (simhash.one_of_each_group(docs), repeated_text.deduplicated_documents(docs)):
+        assert kept.columns == docs.columns
+        found = [tuple(r) for r in kept.collect()]
+        assert len(found) == 4 and set(found) == left

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from velotrail.session import checkpoint_root
 
@@ -43,3 +44,19 @@ def saved(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return df.checkpoint()
+
+
+def with_row_key(docs: DataFrame, doc_id: str, name: str) -> DataFrame:
+    """``docs`` with a long ``name`` that is different in each row and grows with the doc_id.
+
+    Where every row has a whole number of its own as doc_id, that is the key.
+    Otherwise rows are numbered in the order of their doc_ids, those without one
+    last, and saved, so that each row keeps its number in all later steps.
+    """
+    own = F.col(doc_id).cast("long")
+    rows, ids = docs.select(own.alias("id")).agg(F.count("*"), F.count_distinct("id")).first()
+    if rows == ids:
+        return docs.withColumn(name, own)
+    # Sorted by place too, so that rows with equal doc_ids are dealt to many tasks.
+    placed = docs.withColumn(name, F.monotonically_increasing_id()).orderBy(F.col(doc_id).asc_nulls_last(), name)
+    return saved(placed.withColumn(name, F.monotonically_increasing_id()))

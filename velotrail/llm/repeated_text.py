@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrail.llm.columns import portions, saved, utf8
+from velotrail.llm.columns import portions, saved, utf8, with_row_key
 from velotrail.llm.xxh64 import PRIME_1, hash_slices
 
 # What ends a unit: line feeds, or an end mark with the white space behind it.
@@ -98,7 +98,7 @@ def repeated_pieces(docs: DataFrame, window: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows[:, 0] + part.start)), pa.array(rows[:, 1]), pa.array(rows[:, 2])],
                                                  ["doc_id", "span", "digest"])
 
-    found = docs.where("doc_id IS NOT NULL").mapInArrow(hashed, "doc_id long, span long, digest long")
+    found = docs.mapInArrow(hashed, "doc_id long, span long, digest long")
     first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "span")).alias("first"), F.count("*").alias("n")).where("n > 1")
     # A window that overlaps the first occurrence in its own text is part of it.
     apart = F.col("span") - F.col("first.span") >= F.col("span") % PLACE * PLACE
@@ -116,10 +116,12 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     of the original text.  Every passage of at least ``2 * least_words - 1`` words
     is found, wherever it begins and ends; where that is within a sentence, fewer than
     ``least_words`` words may stay at that end.  A document whose whole text occurred before keeps an
-    empty text.  Null texts stay null, and rows without a doc_id stay as they are.  Rows
-    that share a doc_id count as one document, and are not compared.
+    empty text.  Null texts stay null.  Rows that share a doc_id, or have none, are
+    documents like any other; those without one come last.
     """
-    repeated = repeated_pieces(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")), least_words)
+    key = "_".join(["row", *docs.columns])  # clashes with no column
+    keyed = with_row_key(docs, doc_id, key)
+    repeated = repeated_pieces(keyed.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text")), least_words)
     by_doc = repeated.groupBy(F.col("doc_id").alias("repeating")).agg(F.collect_set("span").alias("spans"))
 
     @F.arrow_udf("array<struct<start:int,end:int>>")
@@ -133,7 +135,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kept_from = F.concat(F.array(F.lit(0)), F.col("removed.end"))
     kept_to = F.concat(F.col("removed.start"), F.array(F.length(own)))
     left = F.array_join(F.zip_with(kept_from, kept_to, lambda a, b: F.substring(own, a + 1, b - a)), "")
-    return (docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.col(doc_id).cast("long").alias("own_id"))
+    return (keyed.select(F.struct(*(keyed[c] for c in docs.columns)).alias("doc"), F.col(key).alias("own_id"))
             .join(by_doc, F.col("own_id") == F.col("repeating"), "left")
             .withColumn("removed", spans.asNondeterministic()(own, F.col("spans")))
             .select("doc", F.when(F.size("removed") == 0, own).otherwise(left).alias("text"), "removed"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrail.llm.columns import portions, saved, utf8
+from velotrail.llm.columns import portions, saved, utf8, with_row_key
 from velotrail.llm.components import connected_components
 from velotrail.llm.xxh64 import hash_slices
 
@@ -231,7 +231,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *,
                       shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` without near-duplicates: of each group, the smallest doc_id stays."""
-    groups = near_duplicates(docs, doc_id, text, shingle_words=shingle_words, max_bits=max_bits)
-    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias(doc_id))
-    return docs.join(dropped, doc_id, "left_anti")
+    """``docs`` without near-duplicates: of each group, the row with the smallest doc_id stays.
+
+    Rows that share a doc_id, or have none, are rows like any other.
+    """
+    key = "_".join(["row", *docs.columns])  # clashes with no column
+    keyed = with_row_key(docs, doc_id, key)
+    groups = near_duplicates(keyed, key, text, shingle_words=shingle_words, max_bits=max_bits)
+    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias(key))
+    return keyed.join(dropped, key, "left_anti").drop(key)
