@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrail.llm import (chat_format, mixing, quality_classifier, quality_rules, repeated_text, sentencepiece_codec,
+from velotrail.llm import (chat_format, mixing, periodic_runs, quality_classifier, quality_rules, repeated_text, sentencepiece_codec,
                            simhash, token_counts, toxicity, vector_search)
 
 TOXIC_FROM = 0.7
@@ -94,3 +94,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources by weight takes of each document."""
     mix = mixing.mixed(table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, most_times=2)
     return mix.select("doc.doc_id", "size", "source_size", "target", (F.col("whole_times") * F.col("size") + F.col("more_words")).alias("taken"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's longest run of repeating words, and digests of all runs and of the text without the repeats."""
+    found = periodic_runs.with_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("shorter"))))
+    listed = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return (found.withColumn("longest", longest).select("*", "longest.length", (-F.col("longest.back")).alias("start"), (-F.col("longest.shorter")).alias("period"))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "start", "length", "period",
+                    F.expr("1000 * length div period").alias("exponent_milli"),
+                    F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
