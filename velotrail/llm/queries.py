@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrail.llm import (chat_format, mixing, periodic_runs, quality_classifier, quality_rules, repeated_text, sentencepiece_codec,
+from velotrail.llm import (chat_format, exact_copies, mixing, periodic_runs, quality_classifier, quality_rules, repeated_text, sentencepiece_codec,
                            simhash, token_counts, toxicity, vector_search)
 
 TOXIC_FROM = 0.7
@@ -106,3 +106,9 @@ def run_digests(docs: DataFrame) -> DataFrame:
             .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "start", "length", "period",
                     F.expr("1000 * length div period").alias("exponent_milli"),
                     F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have the same text, and the one of them that stays."""
+    rows = exact_copies.copies(table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
