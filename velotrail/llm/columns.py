@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrail.session import checkpoint_root
+from velotrail.session import checkpoint_root, new_work_dir
 
 # What separates words: the ASCII white space, as bytes.split() has it.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -46,6 +46,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared work folder, and read from there.
+
+    Takes less room than ``saved``, and later steps read only the columns they need.
+    """
+    folder = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def with_row_key(docs: DataFrame, doc_id: str, name: str) -> DataFrame:
     """``docs`` with a long ``name`` that is different in each row and grows with the doc_id.
 

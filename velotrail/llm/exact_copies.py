@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotrail.llm.columns import saved, with_row_key
+from velotrail.llm.columns import saved, with_row_key, written
 from velotrail.session import new_work_dir
 
 # Cells of a filter per row in it, and cells that each digest sets.
@@ -71,14 +71,11 @@ def copies(docs: DataFrame, doc_id: str = "doc_id", text: str | Column = "text")
     one stays.  A row without a doc_id stays only where its group has none at all.
     ``digest`` is the text's SHA-256.  An empty table gives no rows.
     """
-    spark = docs.sparkSession
     text = F.col(text) if isinstance(text, str) else text
     digest = F.unhex(F.sha2(F.coalesce(text.cast("string"), F.lit("")).cast("binary"), 256))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), digest.alias("digest"), F.monotonically_increasing_id().alias("row"))
     # Written once: the texts are read a single time, and a row keeps its number.
-    folder = new_work_dir(spark, "digests")
-    rows.write.parquet(folder)
-    keys = spark.read.schema(rows.schema).parquet(folder)
+    keys = written(rows, "digests")
     n_rows = keys.count()
     filters = -(-n_rows // ROWS_PER_FILTER)
     if filters > 1:

@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrail.llm import (chat_format, exact_copies, mixing, periodic_runs, quality_classifier, quality_rules, repeated_text, sentencepiece_codec,
-                           simhash, token_counts, toxicity, vector_search)
+from velotrail.llm import (chat_format, exact_copies, lexical_search, mixing, periodic_runs, quality_classifier, quality_rules,
+                           repeated_text, sentencepiece_codec, simhash, token_counts, toxicity, vector_search)
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
@@ -112,3 +112,9 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents have the same text, and the one of them that stays."""
     rows = exact_copies.copies(table(spark, data_dir, "documents"))
     return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that best match the words of each benchmark item."""
+    found = lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=50)
+    return found.withColumnRenamed("query_id", "item_id")
