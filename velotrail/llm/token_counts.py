@@ -8,6 +8,7 @@ and a token that crosses a boundary goes to one section by a stated rule.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -21,16 +22,35 @@ from velotrail.llm.columns import portions, utf8
 # The split pattern that goes with byte-level vocabularies of this kind.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LINE_FEED = 10
+# White space as the pattern has it.  It runs out of stack on very long runs, so they are encoded apart from it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+class Coder:
+    """Token ids of whole texts, however long their runs of white space are."""
+
+    def __init__(self, tokens: dict[bytes, int]):
+        self.split = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=tokens, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        tokens, start = [], 0
+        for space in LONG_SPACE.finditer(text):
+            # The pattern takes a run of white space as one piece, but leaves its last character to what follows.
+            end = space.end() - (space.end() < len(text))
+            tokens += self.split.encode_ordinary(text[start:space.start()]) + self.unsplit.encode_ordinary(text[space.start():end])
+            start = end
+        return tokens + self.split.encode_ordinary(text[start:])
 
 
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def encoding(ranks: bytes) -> tuple[Coder, np.ndarray]:
     """The encoding of a rank file's content, and the bytes in each of its tokens."""
     tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     widths = np.zeros(max(tokens.values()) + 1, np.int64)
     for token, rank in tokens.items():
         widths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={}), widths
+    return Coder(tokens), widths
 
 
 def line_starts(text: bytes) -> np.ndarray:
@@ -79,7 +99,7 @@ def section_tokens(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", tex
             for part in portions(texts, 1 << 22):
                 rows = []
                 for i in range(part.start, part.stop):
-                    tokens = coder.encode_ordinary(texts[i].decode())
+                    tokens = coder.encode(texts[i].decode())
                     own = given[i]
                     begins = own.values.to_numpy() if own.is_valid and len(own.values) else line_starts(texts[i])
                     counts = attributed(np.cumsum(widths[tokens]) if tokens else np.zeros(0, np.int64), begins, rule)

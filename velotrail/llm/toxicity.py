@@ -35,10 +35,9 @@ def hashed_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     N-grams are taken from the UTF-8 of lower-case words with a space on either
     side; none reaches beyond one word.
     """
-    joined = b"".join(b" " + b" ".join(t.split()) + b" \0" for t in texts)
-    octets = np.frombuffer(joined, np.uint8).astype(np.uint32)
-    ends = np.cumsum(octets == 0)
-    owner = ends - (octets == 0)
+    marked = [b" " + b" ".join(t.split()) + b" \0" for t in texts]  # a text may hold zeros too: its length tells its end
+    octets = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint32)
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in marked])
     space = np.flatnonzero(octets <= 32)
     following = np.append(space, len(octets))[np.searchsorted(space, np.arange(len(octets)), "right")]
     value, found = octets.copy(), []
@@ -162,14 +161,18 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
                 buckets, counts = np.unique(hashed_grams([text.decode().lower().encode()])[0], return_counts=True)
                 shares = counts / max(counts.sum(), 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[i:i + 1], pa.array([buckets.astype(np.int32)]), pa.array([shares.astype(np.float32)])],
-                    ["label", "buckets", "shares"])
+                    [batch.column(0)[i:i + 1], pa.array([buckets.astype(np.int32)]), pa.array([shares.astype(np.float32)]), batch.column(2)[i:i + 1]],
+                    ["label", "buckets", "shares", "id"])
 
     sample = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).join(
         F.broadcast(picked[0].union(picked[1])), F.col("doc_id") == F.col("labelled"))  # at most 2 * most_rows rows
-    table = sample.select("label", "text").mapInArrow(counted, "label int, buckets array<int>, shares array<float>").toArrow()
+    table = sample.select("label", "text", F.col("doc_id").cast("string")).mapInArrow(
+        counted, "label int, buckets array<int>, shares array<float>, id string").toArrow()
     rows = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(table["buckets"], table["shares"])]
-    found, weight = table["label"].to_numpy(), rarity(rows)
+    # In the order of their ids, so that the model does not depend on how the rows were dealt to tasks.
+    order = np.argsort(table["id"].to_numpy(), kind="stable")
+    rows, found = [rows[i] for i in order], table["label"].to_numpy()[order]
+    weight = rarity(rows)
     for i, (buckets, shares) in enumerate(rows):
         kept = weight[buckets] > 0
         rows[i] = buckets[kept], shares[kept] * weight[buckets[kept]]
