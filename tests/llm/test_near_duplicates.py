@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from velotrail.llm import repeated_text, simhash
 from velotrail.llm.components import connected_components
 from velotrail.llm.xxh64 import hash_slices
+from velotrail.streaming.batch_state import session_settings
 
 
 def plain_fingerprint(text, n=4):
@@ -87,3 +88,14 @@ def test_rows_with_repeated_or_missing_ids_are_told_apart(spark):
         assert kept.columns == docs.columns
         found = [tuple(r) for r in kept.collect()]
         assert len(found) == 4 and set(found) == left
+
+
+def test_spark_splits_a_fingerprint_that_many_share(spark, documents):
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    docs = documents(["the same words in many rows"] * 20_000 + [f"text {i} of its own {i * i}" for i in range(500)]).repartition(16)
+    with session_settings(spark, low):
+        groups = simhash.near_duplicates(docs)
+        assert groups.groupBy("component_id").count().agg(F.max("count")).first()[0] >= 20_000
+        groups.collect()
+        assert "skew=true" in groups._jdf.queryExecution().executedPlan().toString()

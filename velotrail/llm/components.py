@@ -15,17 +15,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours on its smallest neighbour, first the larger ones, then the
     smaller ones, until all links lead straight to the smallest node.  That
     takes a number of rounds that grows with the logarithm of the longest path.
-    Minima are combined before the shuffle, and Spark splits the joins of nodes
-    with very many links.  Loops and repeated links do no harm; links with a
+    Minima are combined before the shuffle, and saved before they are joined: so
+    the joins have shuffles of their own, in which Spark can split nodes with very
+    many links.  Loops and repeated links do no harm; links with a
     null end are left out.
     """
     links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     state = _state(links)
     while state[0]:
         both = links.union(links.select("v", "u"))
-        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        larger = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        lowest = larger.groupBy("u").agg(F.min("v").alias("low"))
+        lowest = saved(both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low")))
+        larger = saved(both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+        lowest = saved(larger.groupBy("u").agg(F.min("v").alias("low")))
         smaller = larger.join(lowest, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         links = saved(smaller.union(lowest).distinct())
         before, state = state, _state(links)

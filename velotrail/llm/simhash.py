@@ -224,8 +224,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     linked = components.join(classes, components.node == classes.fingerprint)
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
     named = linked.join(smallest, "component").select("fingerprint", "smallest")
-    ids = classes.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("smallest", "first_id").alias("component_id"))
+    # Saved, so that the join has shuffles of its own, in which Spark can split a fingerprint that very many share.
+    ids = saved(classes.join(named, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("smallest", "first_id").alias("component_id")))
     return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
