@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from velotrail import jobs
+from velotrail.functions import steady_sum
 from velotrail.operators import daily, lateness
 from velotrail.sources.topics import EXPORT_SCHEMA, read_topic_export, topic_records
 from velotrail.plans import topic_backfill
@@ -18,8 +21,8 @@ from velotrail.plans import topic_backfill
 BASE = dt.datetime(2022, 10, 1)
 T0 = dt.datetime(2024, 3, 4, 8, 0, 0)
 
-# Made-up trips: (hours after 2022-10-01 00:00, log partition, seconds after the previous arrival).
-trip = st.tuples(st.integers(0, 24 * 5), st.integers(0, 2), st.integers(0, 2))
+# Made-up trips: (hours after 2022-10-01 00:00, log partition, seconds after the previous arrival, which may be before it).
+trip = st.tuples(st.integers(0, 24 * 5), st.integers(0, 2), st.integers(-2, 2))
 
 
 def _records(spark, trips):
@@ -94,3 +97,17 @@ def test_outcomes_partition_the_records(spark, sf001):
     assert len(summary) == 6 and sum(summary.values()) == distinct
     assert jobs.decode_trips(spark, sf001).count() + jobs.rejected_events(spark, sf001).count() == distinct
     assert summary["late"] == jobs.late_trips(spark, sf001).count()
+
+
+def test_sums_have_the_same_bits_in_any_order(spark):
+    pick = random.Random(15)
+    values = [pick.choice([0.1, 1e-9, 12.345, 1e13 + 0.5, -7.7, 3e200, -3e200, 1e15]) * pick.randrange(1, 50) for _ in range(3000)]
+    small = [v for v in values if abs(v) < 1e12]
+    found = set()
+    for parts in (1, 3, 8):
+        pick.shuffle(small)
+        rows = spark.createDataFrame([(v,) for v in small], "x double").repartition(parts)
+        found.add(rows.agg(steady_sum(F.col("x"))).first()[0])
+    assert len(found) == 1 and abs(found.pop() - math.fsum(small)) < 1e-6
+    total = spark.createDataFrame([(v,) for v in (1e300, 1.5, 2.25)], "x double").agg(steady_sum(F.col("x"))).first()[0]
+    assert total == 1e300

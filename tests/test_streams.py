@@ -15,7 +15,7 @@ from velotrail import duckdb_sql as q
 from velotrail import jobs
 from velotrail.operators.decode import classify_records
 from velotrail.sources.topics import EXPORT_SCHEMA, read_topic_export
-from velotrail.streaming import clean_trips, daily_metrics, live_results
+from velotrail.streaming import arrivals, clean_trips, daily_metrics, live_results
 from velotrail.streaming.sources import exported_records_stream
 from tests.helpers import assert_same
 
@@ -49,7 +49,7 @@ def _parsed(df):
 def test_replayed_batches_do_not_repeat_days(spark, sf001):
     """Run the handler by hand, replaying each batch as Spark would after a failure."""
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    handler = daily_metrics.DailyMetricsBatches(work)
+    handler = daily_metrics.DailyMetricsBatches(work, partitions=2)
     msgs = read_topic_export(spark, f"{sf001}/trip_messages.parquet")
     own = msgs.filter(F.col("topic") == "Topic1").select("kafka_partition", "kafka_offset", "arrival_ts", "value")
     decoded = classify_records(own).distinct()  # what a micro-batch of the stream holds
@@ -58,6 +58,8 @@ def test_replayed_batches_do_not_repeat_days(spark, sf001):
     second = decoded.filter(F.unix_micros("arrival_ts") >= cut)
     for batch_id, batch in [(0, first), (0, first), (1, second), (1, second)]:
         handler(batch, batch_id)
+    for _ in range(2):
+        handler.release(spark)
     assert _parsed(daily_metrics.published_messages(spark, work)) == _parsed(
         jobs.daily_trip_metrics_backfill_closed(spark, sf001))
 
@@ -109,6 +111,69 @@ def test_records_far_behind_the_newest_arrival_are_kept(spark):
     assert sorted(r.kafka_offset for r in clean_trips.read_clean_trips(spark, f"{work}/trips").collect()) == [1, 2]
 
 
+def test_results_do_not_depend_on_the_order_of_batches(spark):
+    """The log's later half comes first, and the stream restarts in between; a trip of the first day is late."""
+    rows = [(0, 0, "2024-03-04 08:00", "2024-01-01 10:00:00"), (1, 0, "2024-03-04 08:01", "2024-01-01 11:00:00"),
+            (0, 1, "2024-03-04 08:02", "2024-01-02 09:00:00"), (1, 1, "2024-03-04 08:03", "2024-01-01 23:00:00"),
+            (0, 2, "2024-03-04 08:04", "2024-01-02 10:00:00"), (1, 2, "2024-03-04 08:05", "2024-01-03 09:00:00")]
+    payload = {"tripduration": "60", "from_station_name": "A", "to_station_name": "B"}
+    records = [("Topic1", partition, offset, dt.datetime.fromisoformat(arrival), "k", json.dumps({"payload": {"start_time": start, **payload}}))
+               for partition, offset, arrival, start in rows]
+    want = [("2024-01-01", 2), ("2024-01-02", 2)]
+    for batches in ([records[3:], records[:3]], [records[1::2], records[::2], records[:2]]):
+        folder, work = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for i, batch in enumerate(batches):
+            spark.createDataFrame(batch, EXPORT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+            jobs.run_daily_metrics_stream(spark, exported_records_stream(spark, folder), work_dir=work, finished=i == len(batches) - 1)
+        results = daily_metrics.closed_day_results(spark, work, ["date", "trip_count"])
+        assert sorted(tuple(r) for r in results.collect()) == want
+
+
+def test_live_stream_waits_for_a_lagging_partition(spark):
+    def trip(partition, offset, arrival, day):
+        return partition, offset, dt.datetime.fromisoformat(f"2024-03-04 {arrival}"), dt.datetime.fromisoformat(f"2024-01-{day} 09:00"), f"2024-01-{day}"
+
+    def counted(batches, **options):
+        work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        handler, found = daily_metrics.DailyMetricsBatches(work, source="live", **options), []
+        for i, batch in enumerate(batches):
+            trips = spark.createDataFrame(batch, "kafka_partition int, kafka_offset long, arrival_ts timestamp, event_time timestamp, day string")
+            handler(trips.selectExpr("*", "'x' AS start_time", "1D AS tripduration", "'A' AS from_station_name", "'B' AS to_station_name", "NULL AS reason"), i)
+            found.append({r.date: r.trip_count for r in daily_metrics.closed_day_results(spark, work, ["date", "trip_count"]).collect()})
+        return found, os.listdir(f"{work}/held")
+
+    fast = [[trip(0, i, f"{8 + i:02}:00", f"{i + 1:02}")] for i in range(5)]  # a day an hour
+    slow = [[trip(1, 0, "08:30", "01")], [trip(1, 1, "11:30", "04")], [trip(1, 2, "13:30", "06")]]
+    found, held = counted(fast + slow, partitions=2)
+    assert found[4] == {} and found[5] == {} and found[6] == {"2024-01-01": 2, "2024-01-02": 1, "2024-01-03": 1}
+    assert found[7] == found[6] and len(held) <= 4  # the fourth day is open until what passed 13:00 is known
+    found, _ = counted(fast + slow, partitions=2, idle_seconds=7200)  # too far behind to be waited for
+    assert found[4] == {"2024-01-01": 1} and found[5] == found[4]
+
+
+def test_many_folders_of_held_trips_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(daily_metrics, "MOST_HELD_FOLDERS", 3)
+    folder, work = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = [_event(i, f"2024-03-04 08:{i:02}", f"2024-01-{1 + i // 2:02} 08:00:00") for i in range(12)]
+    for i, record in enumerate(reversed(records)):
+        spark.createDataFrame([record], EXPORT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        jobs.run_daily_metrics_stream(spark, exported_records_stream(spark, folder), work_dir=work, finished=i == 11)
+        assert i == 11 or len(os.listdir(f"{work}/held")) <= 7
+    results = daily_metrics.closed_day_results(spark, work, ["date", "trip_count"]).collect()
+    assert sorted(tuple(r) for r in results) == [(f"2024-01-{d:02}", 2) for d in range(1, 6)]
+
+
+def test_offsets_seen_are_few_ranges(spark):
+    offsets = spark.range(300_000).selectExpr("cast(id % 2 AS int) AS kafka_partition", "id div 2 AS kafka_offset", "timestamp_micros(id) AS arrival_ts")
+    seen = arrivals.seen_ranges(offsets.where("kafka_offset < 70000 OR kafka_offset > 100000")).persist()
+    assert sorted(tuple(r) for r in seen.select("kafka_partition", "first_offset", "last_offset").collect()) == [
+        (p, *span) for p in (0, 1) for span in ((0, 69_999), (100_001, 149_999))]
+    new = arrivals.unseen(offsets.union(offsets), seen)
+    assert new.count() == 2 * 30_001 and new.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()[:] == (70_000, 100_000)
+    assert arrivals.frontier(seen, False, partitions=2) == 139_998 and arrivals.frontier(seen, False, partitions=3) is None
+    assert arrivals.seen_ranges(new, seen).count() == 2
+
+
 def test_missing_state_is_an_error_and_old_state_goes(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     handler = daily_metrics.DailyMetricsBatches(work)

@@ -36,3 +36,32 @@ def round_half_up(c: Column, places: int = 2) -> Column:
     y = c * F.lit(scale) + F.lit(0.5)
     floored = F.when(F.isnan(y) | (F.abs(y) == float("inf")), y).otherwise(y - F.pmod(y, F.lit(1.0)))
     return F.when(F.isnan(c), F.lit(0.0)).otherwise(floored / F.lit(scale))
+
+
+# A double's sum depends on the order of the rows; sums of whole numbers do not.
+_PART = float(1 << 26)
+_HUGE = float(1 << 40)
+
+
+def sum_parts(x: Column) -> dict[str, Column]:
+    """``x`` in parts whose sums are the same in every order: whole numbers, and 52 binary places in two halves.
+
+    Numbers from 2 ** 40 on are left in a part of their own.
+    """
+    usual = F.when(F.abs(x) < _HUGE, x).otherwise(0.0)
+    places = (usual - F.floor(usual)) * _PART
+    return {"whole": F.floor(usual), "places": F.floor(places), "more_places": F.floor((places - F.floor(places)) * _PART),
+            "huge": F.when(F.abs(x) < _HUGE, 0.0).otherwise(x)}
+
+
+SUM_PARTS = ("whole", "places", "more_places", "huge")
+
+
+def total_of_parts(sums: dict[str, Column]) -> Column:
+    """The sum as a double, from the sums of the parts."""
+    return sums["whole"] + (sums["places"] + sums["more_places"] / _PART) / _PART + sums["huge"]
+
+
+def steady_sum(x: Column, times: Column | None = None) -> Column:
+    """The sum of ``x`` (each ``times`` times), with the same bits however the rows are ordered and dealt to tasks."""
+    return total_of_parts({name: F.sum(part if times is None else part * times) for name, part in sum_parts(x).items()})

@@ -369,12 +369,17 @@ def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_metrics_stream(spark: SparkSession, records: DataFrame,
                              metrics: tuple[str, ...] = daily_metrics.METRICS,
-                             work_dir: str | None = None) -> str:
-    """Run the daily metrics stream over what ``records`` holds now; returns its folder."""
+                             work_dir: str | None = None, finished: bool = True) -> str:
+    """Run the daily metrics stream over what ``records`` holds now; returns its folder.
+
+    Pass ``finished=False`` if a later run on the same folder brings more of the log.
+    """
     work_dir = work_dir or new_work_dir(spark, "daily-metrics-stream")
-    query = daily_metrics.start_daily_metrics_stream(
-        records, work_dir, f"{work_dir}/checkpoint", metrics=metrics, trigger=_ONCE)
-    query.awaitTermination()
+    handler, decoded = daily_metrics.DailyMetricsBatches(work_dir, metrics=metrics), daily_metrics.decoded_record_stream(records, INPUT_TOPIC)
+    if finished:
+        daily_metrics.run_over_finished_log(decoded, handler, f"{work_dir}/checkpoint")
+    else:
+        daily_metrics.start_batches(decoded, handler, f"{work_dir}/checkpoint", _ONCE).awaitTermination()
     return work_dir
 
 
@@ -420,8 +425,8 @@ def stream_clean_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_metrics_from_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the validated-trips table into the four results of each closed day, side by side."""
     trips, work_dir = _streamed_trips(spark, data_dir), new_work_dir(spark, "daily-metrics-from-trips")
-    daily_metrics.start_daily_metrics_from_trips(
-        clean_trips.clean_trips_stream(spark, trips), work_dir, f"{work_dir}/checkpoint", trigger=_ONCE).awaitTermination()
+    daily_metrics.run_over_finished_log(daily_metrics.as_decoded(clean_trips.clean_trips_stream(spark, trips)),
+                                        daily_metrics.DailyMetricsBatches(work_dir, source="trips"), f"{work_dir}/checkpoint")
     return daily_metrics.closed_day_results(spark, work_dir, [
         "date", "average_trip_duration_seconds", "trip_count", "top_start_station", "top_start_trip_count", "top_3_stations"])
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotrail.functions import round_half_up
+from velotrail.functions import SUM_PARTS, round_half_up, steady_sum, sum_parts, total_of_parts
 
 STATION_COUNT_TYPE = "array<struct<station:string,trip_count:bigint>>"
 
@@ -33,7 +33,7 @@ RESULT_TOPICS = {
 def daily_avg_duration(kept: DataFrame) -> DataFrame:
     """Per day: mean duration rounded half-up to two places, and the trip count."""
     return (kept.groupBy("day")
-            .agg(F.avg("tripduration").alias("_mean"), F.count(F.lit(1)).alias("trip_count"))
+            .agg((steady_sum(F.col("tripduration")) / F.count(F.lit(1))).alias("_mean"), F.count(F.lit(1)).alias("trip_count"))
             .select(F.col("day").alias("date"),
                     round_half_up(F.col("_mean")).alias("average_trip_duration_seconds"),
                     F.col("trip_count").cast("bigint")))
@@ -91,23 +91,35 @@ def daily_top3_stations(kept: DataFrame, k: int = 3) -> DataFrame:
     return top_stations_array(top_k_stations(station_activity(kept), k))
 
 
-def daily_summary(kept: DataFrame, k: int = 3) -> DataFrame:
-    """All four daily results side by side, one row per day, from one pass over the trips.
+# What is counted per day and station: departures, departures plus arrivals, and the parts of the sum of durations.
+COUNTS = ("starts", "trip_count", *SUM_PARTS)
 
-    Counts per (day, station) carry all that the results need.  A day's
-    stations are then ranked together: they are few, however many trips it has.
-    """
+
+def station_counts(kept: DataFrame) -> DataFrame:
+    """(date, station) with ``COUNTS``: all that the daily results need, from one pass over the trips."""
     def end(station: str, starts: int, duration: Column) -> Column:
-        return F.struct(F.col(station).alias("station"), F.lit(starts).alias("starts"), duration.alias("duration"))
+        return F.struct(F.col(station).alias("station"), F.lit(starts).alias("starts"), F.lit(1).alias("trip_count"), duration.alias("duration"))
 
     ends = F.explode(F.array(end("from_station_name", 1, F.col("tripduration")), end("to_station_name", 0, F.lit(0.0))))
-    stations = (kept.select("day", ends.alias("_e")).groupBy(F.col("day").alias("date"), F.col("_e.station").alias("station"))
-                .agg(F.sum("_e.starts").alias("starts"), F.sum("_e.duration").alias("duration"), F.count(F.lit(1)).alias("trip_count")))
+    return added_counts(kept.select(F.col("day").alias("date"), ends.alias("_e")).select(
+        "date", "_e.station", "_e.starts", "_e.trip_count", *(part.alias(name) for name, part in sum_parts(F.col("_e.duration")).items())))
+
+
+def added_counts(counts: DataFrame) -> DataFrame:
+    """The sums of ``COUNTS`` per day and station."""
+    return counts.groupBy("date", "station").agg(*(F.sum(c).alias(c) for c in COUNTS))
+
+
+def summary_of_counts(stations: DataFrame, k: int = 3) -> DataFrame:
+    """All four daily results side by side from ``station_counts``.
+
+    A day's stations are ranked together: they are few, however many trips it has.
+    """
     by_activity = Window.partitionBy("date").orderBy(F.col("trip_count").desc(), "station")
     ranked = stations.withColumn("rank", F.row_number().over(by_activity))
     top = F.sort_array(F.collect_list(F.when(F.col("rank") <= k, F.struct("rank", "station", "trip_count"))))
     days = ranked.groupBy("date").agg(
-        F.sum("duration").alias("duration"), F.sum("starts").alias("trips"), top.alias("top"),
+        total_of_parts({name: F.sum(name) for name in SUM_PARTS}).alias("duration"), F.sum("starts").alias("trips"), top.alias("top"),
         F.min(F.struct((-F.col("starts")).alias("neg"), "station")).alias("start"))
     return days.select("date", round_half_up(F.col("duration") / F.col("trips")).alias("average_trip_duration_seconds"),
                        F.col("trips").alias("trip_count"), F.col("start.station").alias("top_start_station"),
@@ -116,6 +128,11 @@ def daily_summary(kept: DataFrame, k: int = 3) -> DataFrame:
                        .alias("top_3_stations"))
 
 
+def daily_summary(kept: DataFrame, k: int = 3) -> DataFrame:
+    """All four daily results side by side, one row per day, from one pass over the trips."""
+    return summary_of_counts(station_counts(kept), k)
+
+
 def results_by_day(messages: DataFrame, topics: dict[str, str] | None = None) -> DataFrame:
     """The daily summary read back from the (topic, key, value) records of the four result topics."""
     t = {**RESULT_TOPICS, **(topics or {})}

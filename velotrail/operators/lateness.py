@@ -51,17 +51,21 @@ def _topic_position() -> Column:
 
 
 def _topic_first(df: DataFrame, keys: list[str]) -> DataFrame:
-    # Within one log partition the arrival time never decreases as the offset
-    # grows, so a partition's first record has both the smallest offset and
-    # the earliest arrival: two hash-aggregated minimums per (group,
-    # partition), then an ordered minimum over the few partitions per group.
-    per_part = (df.groupBy(*keys, "kafka_partition")
-                .agg(F.min("arrival_ts").alias("_a"), F.min("kafka_offset").alias("_o")))
-    first = F.min(F.struct(F.col("_a").alias("arrival_ts"), "kafka_partition",
-                           F.col("_o").alias("kafka_offset")))
+    # A minimum of structs would sort all trips first.  Within a log partition, arrival time and offset
+    # fit into one whole number, whose minimum is hash-aggregated; then follows an ordered minimum over the
+    # few partitions per group.
+    place = F.expr(f"cast(cast(unix_micros(arrival_ts) - ({_YEAR_1}) AS decimal(18,0)) * {_OFFSETS}BD + kafka_offset AS decimal(38,0))")
+    per_part = df.groupBy(*keys, "kafka_partition").agg(F.min(place).alias("_p"))
+    first = F.min(F.struct(F.expr(f"timestamp_micros(_p div {_OFFSETS}BD + ({_YEAR_1}))").alias("arrival_ts"), "kafka_partition",
+                           F.expr(f"cast(_p % {_OFFSETS}BD AS long)").alias("kafka_offset")))
     return per_part.groupBy(*keys).agg(first.alias("first_pos"))
 
 
+# Microseconds from 1970 back to the year 1, and more than any offset.
+_YEAR_1 = -62_135_596_800_000_000
+_OFFSETS = 10 ** 19
+
+
 TOPIC_ORDER = ArrivalOrder(_topic_position, _topic_first)
 
 

@@ -1,21 +1,22 @@
 """Stream an input topic once into a validated-trips table and a quarantine.
 
-Each distinct record lands in exactly one of the two tables, once: records
-are de-duplicated on their log position by Spark's streaming de-duplication,
-and each micro-batch writes its own ``batch_id`` folder of each table, so a
+Each distinct record lands in exactly one of the two tables, once: copies in an
+exported log are told by the ranges of offsets seen so far (see ``arrivals``), and
+each micro-batch writes its own ``batch_id`` folder of each table, so a
 replayed batch replaces its earlier attempt.  Late trips are
 kept here; lateness is decided by the jobs reading the table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from velotrail.operators.decode import TRIP_COLUMNS, rejects_of, trips_of
-from velotrail.streaming.batch_state import empty, read_all, without_no_data_batches, write_batch
+from velotrail.streaming.arrivals import SEEN_TYPE, seen_ranges, unseen
+from velotrail.streaming.batch_state import delete_batch, empty, read_all, read_previous, without_no_data_batches, write_batch
 from velotrail.streaming.daily_metrics import decoded_record_stream
 
 TRIPS_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts timestamp, start_time string, "
@@ -27,14 +28,25 @@ QUARANTINE_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts times
 
 @dataclass
 class CleanTripsBatches:
+    """The ``foreachBatch`` handler; ``seen_path`` is for the offsets seen, and None for a live topic."""
     trips_path: str
     quarantine_path: str
+    seen_path: str | None = None
+    _written: list[int] = field(default_factory=list)  # by this run
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.persist()
+        spark = batch.sparkSession
+        seen = read_previous(spark, self.seen_path, batch_id, SEEN_TYPE) if self.seen_path else None
+        decoded = (unseen(batch, seen) if self.seen_path else batch).persist()
         try:
             write_batch(trips_of(decoded), self.trips_path, batch_id)
             write_batch(rejects_of(decoded), self.quarantine_path, batch_id)
+            if self.seen_path:
+                write_batch(seen_ranges(decoded, seen).coalesce(1), self.seen_path, batch_id)
+                for old in [b for b in self._written if b < batch_id - 1]:
+                    delete_batch(spark, self.seen_path, old)
+                    self._written.remove(old)
+                self._written.append(batch_id)
         finally:
             decoded.unpersist()
 
@@ -46,9 +58,10 @@ def start_clean_trips_stream(records: DataFrame, trips_path: str, quarantine_pat
 
     Pass ``exported=False`` for a live topic, which holds no copies of records.
     """
+    handler = CleanTripsBatches(trips_path, quarantine_path, f"{checkpoint}/seen" if exported else None)
     with without_no_data_batches(records.sparkSession):
-        return (decoded_record_stream(records, topic, exported).writeStream
-                .foreachBatch(CleanTripsBatches(trips_path, quarantine_path))
+        return (decoded_record_stream(records, topic).writeStream
+                .foreachBatch(handler)
                 .option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "3 seconds"}))
                 .start())

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from velotrail.functions import is_blank, round_half_up
+from velotrail.functions import is_blank, round_half_up, steady_sum
 from velotrail.operators import daily
 from velotrail.operators.decode import classify_records
 from velotrail.session import ROCKSDB_STATE
@@ -95,7 +95,7 @@ def results_of(counts: DataFrame) -> DataFrame:
     """One row of results per day with a counted trip."""
     counts = counts.withColumnRenamed("day", "date")
     trips = counts.where("kind = 'duration'").groupBy("date").agg(
-        round_half_up(F.sum(F.col("n") * F.col("tripduration")) / F.sum("n")).alias("average_trip_duration_seconds"),
+        round_half_up(steady_sum(F.col("tripduration"), F.col("n")) / F.sum("n")).alias("average_trip_duration_seconds"),
         F.sum("n").alias("trip_count"))
     stations = counts.where("kind <> 'duration'").select("kind", "date", "station", F.col("n").alias("trip_count"))
     top = daily.top_start_station(stations.where("kind = 'start'")).select(
