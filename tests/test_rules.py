@@ -171,8 +171,7 @@ def test_late_sequence_stream_one_record_per_batch(spark):
         os.replace(f"{part}/{name}", f"{folder}/r{i}.parquet")
         os.utime(f"{folder}/r{i}.parquet", (base + i, base + i))
     stream = exported_records_stream(spark, folder, "r*.parquet", max_files_per_trigger=1)
-    q = daily_metrics.start_daily_metrics_stream(stream, work, f"{work}/ckpt", trigger={"availableNow": True})
-    q.awaitTermination()
+    daily_metrics.run_over_finished_log(daily_metrics.decoded_record_stream(stream), daily_metrics.DailyMetricsBatches(work, partitions=1), f"{work}/ckpt")
     got = {(r.topic, r.key): json.loads(r.value) for r in daily_metrics.published_messages(spark, work).collect()}
     counts = {k: v["trip_count"] for (t, k), v in got.items() if t == "trip-count-by-day"}
     assert counts == {"2019-10-01": 2, "2019-10-02": 1}
@@ -241,7 +240,7 @@ def test_rankings_do_not_depend_on_partitioning(spark):
 
 
 def test_row_numbers_across_file_splits(spark):
-    # Made-up rows without line breaks, read splittable with tiny splits.
+    # Made-up rows, read in tiny splits.
     rows = spark.createDataFrame(
         [(f"f{f}.csv", i + 1, f"{f}-{i}", "2019-10-01 00:00:00", "", "1", "10.0", "2", f"S{i % 7}", "3",
           "T", "Subscriber", "", "") for f in range(3) for i in range(400)], ROW_DDL)
@@ -251,9 +250,8 @@ def test_row_numbers_across_file_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         reader_input = f"{out}/*"
-        from velotrail.sources import trip_csv
-        splits = trip_csv.csv_reader(spark, multi_line=False).csv(reader_input).rdd.getNumPartitions()
-        back = read_trip_csv(spark, reader_input, multi_line=False)
+        splits = spark.read.text(reader_input).rdd.getNumPartitions()
+        back = read_trip_csv(spark, reader_input)
         got = {(r.trip_id, r.row_no) for r in back.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)

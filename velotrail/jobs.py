@@ -19,6 +19,7 @@ from velotrail.sources.topics import read_topic_export, topic_records
 from velotrail.sources.trip_csv import read_trip_csv
 from velotrail.session import new_work_dir
 from velotrail.streaming import clean_trips, daily_metrics, live_results
+from velotrail.streaming.merged_batches import batches_stream
 from velotrail.streaming.sources import exported_records_stream
 
 INPUT_TOPIC = "Topic1"
@@ -252,13 +253,10 @@ def topic_fanout(spark: SparkSession, data_dir: str, stamp: str | None = None, t
     return _published(spark, ingest.fan_out(encode_keyed_events(spark, data_dir, stamp), topics), "topics", kafka_bootstrap_servers)
 
 
-def trip_csv_ingest(spark: SparkSession, data_dir: str, max_records: int = 0,
-                    stamp: str | None = None) -> DataFrame:
-    """Publish the CSV rows as events to both topics; returns what was written."""
-    events = ingest.ingest_events(_trip_rows(spark, data_dir), stamp or ingest.format_stamp(), max_records)
-    path = new_work_dir(spark, "published-events")
-    ingest.publish_events(events, path)
-    return spark.read.parquet(path).select("topic", "key", "value")
+def trip_csv_ingest(spark: SparkSession, data_dir: str, max_records: int = 0, stamp: str | None = None,
+                    topics: tuple[str, ...] = ingest.INPUT_TOPICS) -> DataFrame:
+    """Publish the CSV rows as events to every input topic; returns what was written."""
+    return _published(spark, ingest.ingest_events(_trip_rows(spark, data_dir), stamp or ingest.format_stamp(), max_records, topics), "published-events")
 
 
 def files_to_daily_results(spark: SparkSession, csv_path: str, max_records: int = 0, topics: tuple[str, ...] = ingest.INPUT_TOPICS,
@@ -425,8 +423,10 @@ def stream_clean_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_metrics_from_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the validated-trips table into the four results of each closed day, side by side."""
     trips, work_dir = _streamed_trips(spark, data_dir), new_work_dir(spark, "daily-metrics-from-trips")
-    daily_metrics.run_over_finished_log(daily_metrics.as_decoded(clean_trips.clean_trips_stream(spark, trips)),
-                                        daily_metrics.DailyMetricsBatches(work_dir, source="trips"), f"{work_dir}/checkpoint")
+    metrics = daily_metrics.DailyMetricsBatches(work_dir, source="trips")
+    count = clean_trips.each_batch_of_trips(trips, lambda new, batch_id: metrics(daily_metrics.as_decoded(new), batch_id))
+    daily_metrics.start_batches(batches_stream(spark, trips), count, f"{work_dir}/checkpoint", _ONCE).awaitTermination()
+    metrics.release(spark)
     return daily_metrics.closed_day_results(spark, work_dir, [
         "date", "average_trip_duration_seconds", "trip_count", "top_start_station", "top_start_trip_count", "top_3_stations"])
 

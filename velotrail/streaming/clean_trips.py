@@ -2,13 +2,14 @@
 
 Each distinct record lands in exactly one of the two tables, once: copies in an
 exported log are told by the ranges of offsets seen so far (see ``arrivals``), and
-each micro-batch writes its own ``batch_id`` folder of each table, so a
-replayed batch replaces its earlier attempt.  Late trips are
+each micro-batch writes its own folder of each table, so a replayed batch repeats
+nothing.  Old batches are merged as the tables grow (see ``merged_batches``).  Late trips are
 kept here; lateness is decided by the jobs reading the table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velotrail.operators.decode import TRIP_COLUMNS, rejects_of, trips_of
 from velotrail.streaming.arrivals import SEEN_TYPE, seen_ranges, unseen
-from velotrail.streaming.batch_state import delete_batch, empty, read_all, read_previous, without_no_data_batches, write_batch
+from velotrail.streaming.batch_state import delete_batch, read_previous, without_no_data_batches, write_batch
 from velotrail.streaming.daily_metrics import decoded_record_stream
+from velotrail.streaming.merged_batches import GrowingTable, RowsOfBatches, read_batches
 
 TRIPS_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts timestamp, start_time string, "
                 "tripduration double, from_station_name string, to_station_name string, "
@@ -29,8 +31,8 @@ QUARANTINE_SCHEMA = ("kafka_partition int, kafka_offset bigint, arrival_ts times
 @dataclass
 class CleanTripsBatches:
     """The ``foreachBatch`` handler; ``seen_path`` is for the offsets seen, and None for a live topic."""
-    trips_path: str
-    quarantine_path: str
+    trips: GrowingTable
+    quarantine: GrowingTable
     seen_path: str | None = None
     _written: list[int] = field(default_factory=list)  # by this run
 
@@ -39,8 +41,8 @@ class CleanTripsBatches:
         seen = read_previous(spark, self.seen_path, batch_id, SEEN_TYPE) if self.seen_path else None
         decoded = (unseen(batch, seen) if self.seen_path else batch).persist()
         try:
-            write_batch(trips_of(decoded), self.trips_path, batch_id)
-            write_batch(rejects_of(decoded), self.quarantine_path, batch_id)
+            self.trips.write(trips_of(decoded), batch_id)
+            self.quarantine.write(rejects_of(decoded), batch_id)
             if self.seen_path:
                 write_batch(seen_ranges(decoded, seen).coalesce(1), self.seen_path, batch_id)
                 for old in [b for b in self._written if b < batch_id - 1]:
@@ -53,12 +55,14 @@ class CleanTripsBatches:
 
 def start_clean_trips_stream(records: DataFrame, trips_path: str, quarantine_path: str, checkpoint: str,
                              topic: str = "Topic1", trigger: dict | None = None,
-                             exported: bool = True) -> StreamingQuery:
+                             exported: bool = True, keep_seconds: float = 3600.0) -> StreamingQuery:
     """Start writing validated trips and rejected records of one topic.
 
     Pass ``exported=False`` for a live topic, which holds no copies of records.
+    Folders whose batches were merged stay for ``keep_seconds``.
     """
-    handler = CleanTripsBatches(trips_path, quarantine_path, f"{checkpoint}/seen" if exported else None)
+    handler = CleanTripsBatches(GrowingTable(trips_path, TRIPS_SCHEMA, keep_seconds), GrowingTable(quarantine_path, QUARANTINE_SCHEMA, keep_seconds),
+                                f"{checkpoint}/seen" if exported else None)
     with without_no_data_batches(records.sparkSession):
         return (decoded_record_stream(records, topic).writeStream
                 .foreachBatch(handler)
@@ -67,18 +71,14 @@ def start_clean_trips_stream(records: DataFrame, trips_path: str, quarantine_pat
                 .start())
 
 
-def clean_trips_stream(spark: SparkSession, trips_path: str) -> DataFrame:
-    """The validated-trips table as a stream, for jobs that share one decoding."""
-    return spark.readStream.schema(TRIPS_SCHEMA).option("basePath", trips_path).parquet(f"{trips_path}/batch_id=*").select(*TRIP_COLUMNS)
+def each_batch_of_trips(trips_path: str, handle: Callable[[DataFrame, int], None]) -> RowsOfBatches:
+    """A ``foreachBatch`` handler over the table's ``batches_stream``, which hands new trips to ``handle``."""
+    return RowsOfBatches(trips_path, TRIPS_SCHEMA, lambda rows, batch_id: handle(rows.select(*TRIP_COLUMNS), batch_id))
 
 
 def read_clean_trips(spark: SparkSession, trips_path: str) -> DataFrame:
-    rows = read_all(spark, trips_path, TRIPS_SCHEMA)
-    rows = rows if rows is not None else empty(spark, TRIPS_SCHEMA)
-    return rows.select(*TRIP_COLUMNS)
+    return read_batches(spark, trips_path, TRIPS_SCHEMA).select(*TRIP_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    rows = read_all(spark, quarantine_path, QUARANTINE_SCHEMA)
-    rows = rows if rows is not None else empty(spark, QUARANTINE_SCHEMA)
-    return rows.drop("batch_id")
+    return read_batches(spark, quarantine_path, QUARANTINE_SCHEMA).drop("batch_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velotrail.operators import ingest
-from velotrail.sources.trip_csv import number_within_files, restore_empty_cells
+from velotrail.sources.trip_csv import parsed_rows, placed_lines, records_of_lines
 from velotrail.streaming.batch_state import (
     empty, read_all, read_previous, without_no_data_batches, write_batch,
 )
@@ -45,8 +45,7 @@ class CsvIngestBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = restore_empty_cells(
-            number_within_files(batch, F.col("_file"), F.col("_start"), F.col("_name"))).persist()
+        rows = parsed_rows(records_of_lines(batch)).persist()
         try:
             offset = self.rows_before(spark, batch_id)
             numbered = ingest.number_in_file_order(rows).withColumn(
@@ -59,15 +58,12 @@ class CsvIngestBatches:
             rows.unpersist()
 
 
-def start_csv_ingest_stream(csv_rows: DataFrame, work_dir: str, checkpoint: str, stamp: str,
+def start_csv_ingest_stream(lines: DataFrame, work_dir: str, checkpoint: str, stamp: str,
                             topics: tuple[str, ...] = ingest.INPUT_TOPICS,
                             trigger: dict | None = None) -> StreamingQuery:
-    """Start publishing a stream of CSV rows (see ``streaming.sources.csv_files_stream``)."""
-    with_file = csv_rows.select("*", F.col("_metadata.file_path").alias("_file"),
-                                F.col("_metadata.file_block_start").alias("_start"),
-                                F.col("_metadata.file_name").alias("_name"))
-    with without_no_data_batches(csv_rows.sparkSession):
-        return (with_file.writeStream
+    """Start publishing the rows of a stream of CSV files (see ``streaming.sources.csv_files_stream``)."""
+    with without_no_data_batches(lines.sparkSession):
+        return (placed_lines(lines).writeStream
                 .foreachBatch(CsvIngestBatches(work_dir, stamp, topics))
                 .option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "3 seconds"}))

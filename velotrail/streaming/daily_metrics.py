@@ -22,6 +22,7 @@ losing or repeating a day.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +102,7 @@ class DailyMetricsBatches:
     partitions: int | None = None
     idle_seconds: float | None = None
     _states: list[int] = field(default_factory=list)  # batches whose state this run wrote
+    _holding: set[int] = field(default_factory=set)  # and those that left trips held back
 
     @property
     def state_path(self) -> str:
@@ -157,11 +159,13 @@ class DailyMetricsBatches:
             latest = waiting.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
             if latest is not None:
                 write_batch(waiting, self.held_path, batch_id)
+                self._holding.add(batch_id)
                 left[batch_id] = latest
             self._count(counted if now is not None else None, state, now, left, self.state_path, batch_id, 2 * batch_id)
             self._forget_before(spark, batch_id)
-            for done in state.held.keys() - held.keys():  # a replay of this batch does not read them either
+            for done in self._holding & (state.held.keys() - held.keys()):  # a replay of this batch does not read them either
                 delete_batch(spark, self.held_path, done)
+                self._holding.remove(done)
         finally:
             decoded.unpersist()
 
@@ -275,13 +279,8 @@ def start_daily_metrics_stream(records: DataFrame, work_dir: str, checkpoint: st
     return start_batches(decoded_record_stream(records, topic), handler, checkpoint, trigger)
 
 
-def start_daily_metrics_from_trips(trips: DataFrame, work_dir: str, checkpoint: str, trigger: dict | None = None,
-                                   idle_seconds: float = 3600.0, **options) -> StreamingQuery:
-    """Start the same job over a growing table of validated trips, which has each partition's trips in order."""
-    return start_batches(as_decoded(trips), DailyMetricsBatches(work_dir, source="live", idle_seconds=idle_seconds, **options), checkpoint, trigger)
-
-
 def as_decoded(trips: DataFrame) -> DataFrame:
+    """Validated trips as decoded records, none of them rejected."""
     return trips.withColumn("reason", F.lit(None).cast("string"))
 
 
@@ -291,7 +290,7 @@ def run_over_finished_log(decoded: DataFrame, handler: DailyMetricsBatches, chec
     handler.release(decoded.sparkSession)
 
 
-def start_batches(decoded: DataFrame, handler: DailyMetricsBatches, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_batches(decoded: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     with without_no_data_batches(decoded.sparkSession):
         return (decoded.writeStream
                 .foreachBatch(handler)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velotrail.sources.topics import EXPORT_SCHEMA, from_kafka_rows, kafka_reader_options
-from velotrail.sources.trip_csv import CSV_OPTIONS, CSV_SCHEMA, QUOTED_EMPTY
 
 
 def exported_records_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
@@ -28,11 +27,8 @@ def kafka_records_stream(spark: SparkSession, bootstrap_servers: str, topic: str
 
 
 def csv_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """Stream trip CSV files as they arrive, every column read as text.
+    """Stream trip CSV files as they arrive, as lines of text, which many tasks can read.
 
-    Files are read whole (quoted cells may hold line breaks) and taken oldest
-    first, ``max_files_per_trigger`` per micro-batch.
+    Whole files are taken, oldest first, ``max_files_per_trigger`` per micro-batch.
     """
-    return (spark.readStream.schema(CSV_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("emptyValue", QUOTED_EMPTY)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger)).csv(folder))
+    return (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", str(max_files_per_trigger)).text(folder))
