@@ -279,6 +279,17 @@ def test_numbering_without_broadcast_uses_blocks(spark):
     assert {(r.source_file, r.row_no): r.event_id for r in got} == {k: i + 1 for i, k in enumerate(sorted(data))}
 
 
+@pytest.mark.parametrize("number", ["12.50", "1e3", "-0", "7", "1E400", "123456789012345678901234567890123456789012"])
+def test_numbers_keep_their_own_characters(spark, number):
+    """Also behind strings that hold quotes, backslashes and digits; a name in quotes stays as it is."""
+    value = (f'{{"note": "\\" 5, \\\\", "timestamp": {number}, "payload": {{"start_time": "2022-10-01 08:00:00", "trip_id": {number}, '
+             f'"from_station_name": {number}, "to_station_name": "5.0", "tripduration": {number}}}}} 6 "')
+    envelope = parse_envelopes(records(spark, [value])).first()
+    assert (envelope.timestamp, envelope.from_station_name, envelope.tripduration, envelope.to_station_name) == (number, number, number, "5.0")
+    trip = classify_records(records(spark, [value]), more=("trip_id",)).first()
+    assert (trip.reason, trip.trip_id, trip.from_station_name, trip.to_station_name) == (None, number, number, "5.0")
+
+
 def test_repeated_fields_and_trailing_text(spark):
     payload = '{"start_time": "2022-10-02 11:00:00", "from_station_name": "A", "from_station_name": "Z", "to_station_name": "B"}'
     values = [f'{{"payload": {payload}}}', f'{{"payload": 1, "payload": {payload}}} xyz', '{"payload": {']

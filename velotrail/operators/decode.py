@@ -60,6 +60,24 @@ def payload_fields(v: Column, more: tuple[str, ...] = ()) -> Column:
     return F.try_variant_get(v, "$.payload", _PAYLOAD_TYPE[:-1] + "".join(f",{name}:string" for name in more) + ">")
 
 
+# A number outside quotes, and all that stands before it.
+_BARE_NUMBER = r'(?s)\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+def as_written(text: Column, path: str) -> Column:
+    """``text``, or the field's own characters if it is a JSON number.
+
+    A VARIANT keeps a number's value but not how it was written: 12.50 reads back as
+    12.5, and a very long id loses digits.  So the few values that have a number
+    in this field are parsed again with all numbers in quotes.
+    """
+    may_be_number = F.substring(text, 1, 1).between("-", "9") | (text == "Infinity")
+    type_name = F.schema_of_variant(F.try_variant_get(F.col("_v"), path, "variant"))
+    is_number = type_name.isin("BIGINT", "DOUBLE", "FLOAT") | type_name.startswith("DECIMAL")
+    quoted = F.regexp_replace("value", _BARE_NUMBER, '$1"$2"')
+    return F.when(may_be_number & is_number, F.try_variant_get(F.try_parse_json(quoted), path, "string")).otherwise(text)
+
+
 def with_trip_fields(df: DataFrame, start_time: Column, tripduration: Column, origin: Column,
                      destination: Column) -> DataFrame:
     """Add the trip columns from raw payload text, with ``blank_fields`` and duration flags.
@@ -109,10 +127,11 @@ def classify_records(records: DataFrame, more: tuple[str, ...] = ()) -> DataFram
     further payload fields to keep as text.
     """
     p = computed_once(_parsed(records), "_p", payload_fields(F.col("_v"), more))
-    flagged = p.select(*RECORD_KEY, "arrival_ts", "value", "_p", *(F.col("_p").getField(name).alias(name) for name in more),
+    flagged = p.select(*RECORD_KEY, "arrival_ts", "value", "_p",
+                       *(as_written(F.col("_p").getField(name), f"$.payload.{name}").alias(column)
+                         for name, column in (*zip(more, more), ("from_station_name", "_from"), ("to_station_name", "_to"))),
                        F.col("_v").isNull().alias("_bad_json"), F.col("_p").isNull().alias("_no_payload"))
-    fields = with_trip_fields(flagged, F.col("_p.start_time"), F.col("_p.tripduration"),
-                              F.col("_p.from_station_name"), F.col("_p.to_station_name")).drop("_p")
+    fields = with_trip_fields(flagged, F.col("_p.start_time"), F.col("_p.tripduration"), F.col("_from"), F.col("_to")).drop("_p", "_from", "_to")
     reason = (F.when(F.col("_bad_json"), F.lit("invalid_json"))
               .when(F.col("_no_payload"), F.lit("missing_payload"))
               .when(F.size("blank_fields") > 0, F.lit("blank_field"))
@@ -181,20 +200,12 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     is_object = F.try_variant_get(F.col("_v"), "$", "map<string,variant>").isNotNull()
     ev = F.try_variant_get(F.col("_v"), "$.event_id", "variant")
     ev_is_int = F.schema_of_variant(ev) == F.lit("BIGINT")
-    # The VARIANT form normalises numbers (179.0 reads back as 179); the
-    # JSON reader writes a number field back as its JSON text, so the raw
-    # field text comes from there once the value is known to be valid JSON.
-    texts = F.from_json("value", f"struct<payload:{_PAYLOAD_TYPE}>", {"allowSingleQuotes": "false"})
-    payload_is_object = payload_fields(F.col("_v")).isNotNull()
-    return (computed_once(p.filter(is_object), "_j", texts)
-            .withColumn("_p", F.when(payload_is_object, F.col("_j.payload")))
+    names = ("start_time", "from_station_name", "to_station_name", "tripduration")
+    return (computed_once(p.filter(is_object), "_p", payload_fields(F.col("_v")))
             .select(
                 *RECORD_KEY,
                 F.when(ev_is_int, F.try_variant_get(ev, "$", "bigint")).alias("event_id"),
-                F.try_variant_get(F.col("_v"), "$.timestamp", "string").alias("timestamp"),
-                payload_is_object.alias("payload_present"),
-                F.col("_p.start_time").alias("start_time"),
-                F.col("_p.from_station_name").alias("from_station_name"),
-                F.col("_p.to_station_name").alias("to_station_name"),
-                F.col("_p.tripduration").alias("tripduration"),
+                as_written(F.try_variant_get(F.col("_v"), "$.timestamp", "string"), "$.timestamp").alias("timestamp"),
+                F.col("_p").isNotNull().alias("payload_present"),
+                *(as_written(F.col("_p").getField(name), f"$.payload.{name}").alias(name) for name in names),
             ))
