@@ -42,6 +42,7 @@ CASES = [
     ("customers_table_script", q.CUSTOMER_ROWS_SQL, ()),
     ("scan_customers", q.CUSTOMER_ROWS_SQL, ()),
     ("customers_reload", q.CUSTOMER_ROWS_SQL, ()),
+    ("customers_table_cleanup", q.TIDY_CUSTOMERS_SQL, ()),
     ("append_customers", q.CUSTOMER_ROWS_TWICE_SQL, ()),
 ]
 
@@ -54,7 +55,7 @@ def test_job_matches_sql(spark, sf001, name, sql, json_cols):
 @pytest.mark.parametrize("name,sql,json_cols", [c for c in CASES if c[0] in (
     "decode_trips", "rejected_events", "late_trips", "closed_days", "daily_trip_summary",
     "duplicate_deliveries", "topic_mirror_gaps", "csv_backfill_daily_metrics", "csv_rejected_rows",
-    "number_trip_rows", "customers_reload", "parse_event_envelopes", "daily_metrics_with_grace", "live_daily_results_table",
+    "number_trip_rows", "customers_reload", "customers_table_cleanup", "parse_event_envelopes", "daily_metrics_with_grace", "live_daily_results_table",
     "station_stock_needs", "bike_relocations", "intake_quality_summary")],
     ids=lambda c: c if isinstance(c, str) else None)
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name, sql, json_cols):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
+from velotrail.operators import customers
 from velotrail.sources import tables
 
 # Made-up customers: a repeated row, a reused id, nulls, padding and case.
@@ -48,3 +50,41 @@ def test_iceberg_catalog_settings():
     assert conf["spark.sql.catalog.lake"] == "org.apache.iceberg.spark.SparkCatalog"
     assert conf["spark.sql.catalog.lake.type"] == "rest"
     assert conf["spark.sql.catalog.lake.s3.path-style-access"] == "true"
+
+
+def test_readers_see_all_old_or_all_new_rows_during_replacements(spark):
+    tables.create_namespace(spark, "shop3", location=tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ns")
+    tables.create_customers(spark, "shop3.customers")
+    versions = [spark.range(100 * n).selectExpr("id AS customer_id", f"'{n}' AS first_name", "'a' AS last_name", "'b' AS email") for n in range(1, 7)]
+    tables.replace_rows(spark, "shop3.customers", versions[0])
+    seen, done = [], threading.Event()
+
+    def read():
+        other = spark.newSession()
+        while not done.is_set():
+            seen.append(tuple(other.sql("SELECT count(*), min(first_name), max(first_name) FROM shop3.customers").first()))
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for rows in versions[1:]:
+        tables.replace_rows(spark, "shop3.customers", rows)
+    done.set()
+    reader.join()
+    assert seen and set(seen) <= {(100 * n, str(n), str(n)) for n in range(1, 7)}
+    assert spark.table("shop3.customers").count() == 600
+
+
+def test_cleaning_twice_changes_nothing_and_lists_shared_ids(spark):
+    tables.create_namespace(spark, "shop4", location=tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ns")
+    tables.reload_customers(spark, _rows(spark), namespace="shop4")
+    # White space of several kinds, a no-break space that stays, and a long run inside.
+    tables.insert_customers(spark, "shop4.customers", spark.createDataFrame(
+        [(3, "\t\u2003Al\n", "\u00a0X ", " \n"), (3, "Al", "\u00a0X", None), (4, "a" + " " * 200_000 + "b ", None, None), (None, " ", "", "\r")], DDL))
+    want = sorted([(1, "Ann", "Lee", "ann@example.com"), (1, "Bo", None, "bo@example.test"), (None, None, None, None),
+                   (2, "Żaneta", "Kim-Lee-Park", "z@example.org"), (3, "Al", "\u00a0X", None), (4, "a" + " " * 200_000 + "b", None, None)], key=repr)
+    for _ in range(2):
+        customers.clean_customers_table(spark, "shop4.customers", "shop4.shared")
+        assert _sorted(spark.table("shop4.customers")) == want
+        assert _sorted(spark.table("shop4.shared")) == [r for r in want if r[0] == 1]
+    tables.insert_customers(spark, "shop4.customers", _rows(spark))  # the table still takes rows
+    assert spark.table("shop4.customers").count() == len(want) + len(ROWS)

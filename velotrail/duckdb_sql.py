@@ -410,3 +410,13 @@ SELECT customer_id, first_name, last_name, email FROM customer_rows
 UNION ALL
 SELECT customer_id, first_name, last_name, email FROM customer_rows
 """
+
+TIDY_CUSTOMERS_SQL = r"""
+WITH trimmed AS (
+    SELECT customer_id, COLUMNS(['first_name', 'last_name', 'email']).regexp_replace(
+        '^[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+$', '', 'g')
+    FROM customer_rows
+)
+SELECT DISTINCT customer_id, nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name, nullif(lower(email), '') AS email
+FROM trimmed
+"""

@@ -18,6 +18,15 @@ WHITESPACE_CLASS = (
 BLANK_PATTERN = rf"^{WHITESPACE_CLASS}*\z"
 
 
+# White space at either end.  The look-behind keeps long runs inside a text from being tried at every character.
+_OUTER_WHITESPACE = rf"^{WHITESPACE_CLASS}++|(?<!{WHITESPACE_CLASS}){WHITESPACE_CLASS}++\z"
+
+
+def without_outer_whitespace(c: Column) -> Column:
+    """The text without white space at its ends, as ``is_blank`` knows it."""
+    return F.regexp_replace(c, _OUTER_WHITESPACE, "")
+
+
 def text_or_empty(c: Column) -> Column:
     """A missing or null text field reads as the empty string."""
     return F.coalesce(c, F.lit(""))

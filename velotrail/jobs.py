@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrail.operators import audit, bikes, daily, decode, ingest, lateness
+from velotrail.operators import audit, bikes, customers, daily, decode, ingest, lateness
 from velotrail.plans import csv_backfill, topic_backfill
 from velotrail.sources import tables
 from velotrail.sources.topics import read_topic_export, topic_records
@@ -306,16 +306,26 @@ def csv_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- customers table ------------------------------------------------------------------
 
+def _namespace_location(spark: SparkSession) -> str | None:
+    """None, for the catalog's own folder, if the catalog outlives the session.
+
+    Spark's in-memory catalog forgets its tables with the session, and their folders
+    would be in the next session's way.  There the namespace gets a folder of its own.
+    """
+    lasting = spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive"
+    return None if lasting else new_work_dir(spark, "warehouse-db")
+
+
 def customers_table_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the namespace, recreate and load db.customers, and read it back."""
     return tables.run_customers_script(spark, _customer_rows(spark, data_dir),
-                                       location=new_work_dir(spark, "warehouse-db"))
+                                       location=_namespace_location(spark))
 
 
 def append_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the customer rows to an empty db.customers twice, by column list."""
     rows = _customer_rows(spark, data_dir)
-    tables.create_namespace(spark, "db", location=new_work_dir(spark, "warehouse-db"))
+    tables.create_namespace(spark, "db", location=_namespace_location(spark))
     tables.reload_customers(spark, rows, insert=False)
     tables.insert_customers(spark, "db.customers", rows)
     tables.insert_customers(spark, "db.customers", rows)
@@ -337,7 +347,7 @@ def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the drop, create and load, including a run stopped before its load."""
     rows = _customer_rows(spark, data_dir)
-    tables.create_namespace(spark, "db", location=new_work_dir(spark, "warehouse-db"))
+    tables.create_namespace(spark, "db", location=_namespace_location(spark))
     for _ in range(3):
         tables.reload_customers(spark, rows)
     tables.reload_customers(spark, rows, insert=False)  # a run stopped before its insert
@@ -345,6 +355,13 @@ def customers_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.scan_table(spark, "db.customers")
 
 
+def customers_table_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load db.customers, then tidy it in place; customers that share an id are listed in db.customers_sharing_an_id."""
+    customers_table_script(spark, data_dir)
+    customers.clean_customers_table(spark, "db.customers", "db.customers_sharing_an_id")
+    return tables.scan_table(spark, "db.customers")
+
+
 def customers_lakehouse_table(spark: SparkSession, data_dir: str, catalog: str = "lakehouse") -> DataFrame:
     """The customers script on a configured lakehouse catalog (Iceberg).
 

@@ -47,8 +47,27 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def create_customers(spark: SparkSession, name: str, table_format: str = "parquet") -> None:
-    """``CREATE TABLE IF NOT EXISTS`` with the typed customer columns."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({CUSTOMER_DDL}) USING {table_format}")
+    """``CREATE TABLE IF NOT EXISTS`` with the typed customer columns.
+
+    A Parquet table's rows go to a folder of their own from the start.  Its default folder
+    stays empty, so the table can be dropped and created again after ``replace_rows``.
+    """
+    if table_format == "parquet" and not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} ({CUSTOMER_DDL}) USING {table_format}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{_new_folder(spark, name)}'")
+    else:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({CUSTOMER_DDL}) USING {table_format}")
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds the table's rows now."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A path for rows of the table, beside its present folder."""
+    beside = table_location(spark, name).rstrip("/").rsplit("/", 1)[0]
+    return f"{beside}/{name.split('.')[-1]}-{uuid.uuid4().hex[:12]}"
 
 
 def insert_customers(spark: SparkSession, name: str, rows: DataFrame) -> None:
@@ -82,6 +101,22 @@ def reload_customers(spark: SparkSession, rows: DataFrame, namespace: str = "db"
         insert_customers(spark, name, rows)
 
 
+def replace_rows(spark: SparkSession, name: str, rows: DataFrame) -> str:
+    """Put ``rows`` in place of all rows of a Parquet table of the session catalog; returns the folder of the old ones.
+
+    The new rows are written to a folder of their own beside the old one, and then
+    one change in the catalog points the table to it.  So a reader gets all old rows or
+    all new ones, ``rows`` may come from the table itself, and a run that stops
+    early leaves the table as it was.  Readers that have begun still need the old folder;
+    delete it when they are done.  Only one writer may change the table at a time.
+    """
+    old, new = table_location(spark, name), _new_folder(spark, name)
+    typed = [rows[f.name].cast(f.dataType).alias(f.name) for f in spark.table(name).schema]
+    rows.select(*typed).write.parquet(new)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{new}'")
+    return old
+
+
 def run_customers_script(spark: SparkSession, rows: DataFrame, namespace: str = "db",
                          table: str = "customers", catalog: str | None = None,
                          table_format: str = "parquet", location: str | None = None) -> DataFrame:
