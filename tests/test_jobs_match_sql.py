@@ -42,6 +42,10 @@ CASES = [
     ("customers_table_script", q.CUSTOMER_ROWS_SQL, ()),
     ("scan_customers", q.CUSTOMER_ROWS_SQL, ()),
     ("customers_reload", q.CUSTOMER_ROWS_SQL, ()),
+    ("trip_history_table", q.TRIP_HISTORY_SQL, ()),
+    ("station_directory", q.STATION_DIRECTORY_SQL, ()),
+    ("rider_type_usage", q.RIDER_TYPE_USAGE_SQL, ()),
+    ("fleet_use_by_hour", q.FLEET_USE_BY_HOUR_SQL, ()),
     ("customers_table_cleanup", q.TIDY_CUSTOMERS_SQL, ()),
     ("append_customers", q.CUSTOMER_ROWS_TWICE_SQL, ()),
 ]
@@ -56,7 +60,8 @@ def test_job_matches_sql(spark, sf001, name, sql, json_cols):
     "decode_trips", "rejected_events", "late_trips", "closed_days", "daily_trip_summary",
     "duplicate_deliveries", "topic_mirror_gaps", "csv_backfill_daily_metrics", "csv_rejected_rows",
     "number_trip_rows", "customers_reload", "customers_table_cleanup", "parse_event_envelopes", "daily_metrics_with_grace", "live_daily_results_table",
-    "station_stock_needs", "bike_relocations", "intake_quality_summary")],
+    "station_stock_needs", "bike_relocations", "intake_quality_summary",
+    "trip_history_table", "station_directory", "rider_type_usage", "fleet_use_by_hour")],
     ids=lambda c: c if isinstance(c, str) else None)
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name, sql, json_cols):
     """The small table copy with nulls, repeated rows and repeated keys."""

@@ -420,3 +420,66 @@ WITH trimmed AS (
 SELECT DISTINCT customer_id, nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name, nullif(lower(email), '') AS email
 FROM trimmed
 """
+
+# -- trip history and usage ----------------------------------------------------------
+
+_OUTER_SPACE = (r"^[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+"
+                r"|[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]+$")
+_DURATION = (r"CASE WHEN regexp_full_match(replace(tripduration, ',', ''), '[\x00-\x20]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?[\x00-\x20]*') "
+             r"THEN TRY_CAST(regexp_replace(replace(tripduration, ',', ''), '^[\x00-\x20]+|[dDfF]?[\x00-\x20]*$', '', 'g') AS DOUBLE) END")
+
+_HISTORY = f"""
+WITH timed AS (
+    SELECT * REPLACE ({_TIME.format("start_time")} AS start_time, {_TIME.format("end_time")} AS end_time) FROM trip_rows
+),
+history AS (
+    SELECT source_file, row_no, trip_id, start_time, end_time, bikeid, {_DURATION} AS duration_seconds, from_station_id,
+           from_station_name, to_station_id, to_station_name, usertype, gender,
+           CASE WHEN regexp_full_match(regexp_replace(birthyear, '{_OUTER_SPACE}', '', 'g'), '[0-9]{{4}}')
+                THEN regexp_replace(birthyear, '{_OUTER_SPACE}', '', 'g')::INTEGER END AS birthyear
+    FROM timed WHERE start_time >= TIMESTAMP '1970-01-01' AND end_time >= TIMESTAMP '1970-01-01'
+    QUALIFY row_number() OVER (PARTITION BY CASE WHEN {_BLANK.format("trip_id")} THEN (source_file, row_no::VARCHAR) ELSE ('', trip_id) END
+                               ORDER BY source_file, row_no) = 1
+)
+"""
+
+TRIP_HISTORY_SQL = _HISTORY + "SELECT * FROM history"
+
+STATION_DIRECTORY_SQL = _HISTORY + f"""
+, mentions AS (
+    SELECT from_station_id AS station_id, CASE WHEN NOT {_BLANK.format("from_station_name")} THEN from_station_name END AS name, start_time AS seen FROM history
+    UNION ALL
+    SELECT to_station_id, CASE WHEN NOT {_BLANK.format("to_station_name")} THEN to_station_name END, end_time FROM history
+),
+named AS (SELECT station_id, name, count(*) AS n FROM mentions WHERE name IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY n DESC, name) AS r FROM named)
+SELECT station_id, any_value((SELECT name FROM ranked k WHERE k.station_id = m.station_id AND r = 1)) AS name,
+       coalesce(any_value((SELECT list(name ORDER BY name) FROM ranked k WHERE k.station_id = m.station_id AND r > 1)), []) AS other_names,
+       count(*) AS mentions, min(seen) AS first_seen, max(seen) AS last_seen
+FROM mentions m WHERE NOT {_BLANK.format("station_id")} GROUP BY station_id
+"""
+
+RIDER_TYPE_USAGE_SQL = _HISTORY + f"""
+, rides AS (
+    SELECT CASE WHEN NOT {_BLANK.format("usertype")} THEN usertype END AS rider, isodow(start_time)::INTEGER AS day, hour(start_time)::INTEGER AS h,
+           duration_seconds, coalesce(from_station_id = to_station_id AND NOT {_BLANK.format("from_station_id")}, false) AS round_trip
+    FROM history
+)
+SELECT rider AS usertype, day AS weekday, h AS hour, count(*) AS trips, median(duration_seconds) AS median_duration_seconds,
+       count(*) FILTER (round_trip) AS round_trips
+FROM rides GROUP BY GROUPING SETS ((rider, day, h), (rider, day), (rider))
+"""
+
+FLEET_USE_BY_HOUR_SQL = _HISTORY + """
+, rides AS (SELECT start_time AS s, end_time AS e FROM history WHERE end_time > start_time),
+ride_hours AS (
+    SELECT s, e, unnest(generate_series(date_trunc('hour', s), date_trunc('hour', e - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS h FROM rides
+),
+-- The most rides are under way when one has just begun, or when the hour begins.
+instants AS (SELECT DISTINCT h, greatest(s, h) AS at FROM ride_hours),
+levels AS (SELECT i.h, i.at, count(*) AS level FROM instants i JOIN ride_hours r ON r.h = i.h AND r.s <= i.at AND r.e > i.at GROUP BY ALL),
+peaks AS (SELECT h, max(level) AS peak FROM levels GROUP BY h)
+SELECT h AS hour_start, count(*) FILTER (s >= h) AS rides_started, any_value(peak) AS peak_rides,
+       sum(epoch_us(least(e, h + INTERVAL 1 HOUR)) - epoch_us(greatest(s, h))) / 3600000000.0 AS ride_hours
+FROM ride_hours JOIN peaks USING (h) GROUP BY h
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrail.operators import audit, bikes, customers, daily, decode, ingest, lateness
+from velotrail.operators import audit, bikes, customers, daily, decode, ingest, lateness, trip_history, usage
 from velotrail.plans import csv_backfill, topic_backfill
 from velotrail.sources import tables
 from velotrail.sources.topics import read_topic_export, topic_records
@@ -289,6 +289,31 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return bikes.bike_relocations(_trip_rows(spark, data_dir))
 
 
+# -- trip history and usage ----------------------------------------------------------------
+
+def trip_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the trip rows file by file into one typed table of trips; returns the table."""
+    rows, folder = _trip_rows(spark, data_dir), new_work_dir(spark, "trip-history")
+    for file in rows.select("source_file").distinct().toLocalIterator():
+        trip_history.add_trip_file(spark, rows.where(F.col("source_file") == file.source_file), file.source_file, folder)
+    return trip_history.read_trips(spark, folder)
+
+
+def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station id with its usual name, other names and time in use."""
+    return usage.station_directory(trip_history.distinct_trips(_trip_rows(spark, data_dir)))
+
+
+def rider_type_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, median duration and round trips by rider type, weekday and hour, with totals."""
+    return usage.rider_type_usage(trip_history.distinct_trips(_trip_rows(spark, data_dir)))
+
+
+def fleet_use_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: rides started, the most under way at once, and the hours ridden."""
+    return usage.fleet_use_by_hour(trip_history.distinct_trips(_trip_rows(spark, data_dir)))
+
+
 # -- CSV backfill ---------------------------------------------------------------------
 
 def csv_backfill_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
