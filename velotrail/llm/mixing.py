@@ -1,8 +1,9 @@
 """Mixing sources to target weights, in whole documents and exact word budgets.
 
 Each document gets a hash-random key.  A source's documents stand in the order
-of their keys, cut into ranges of keys, and running sums of the ranges' sizes
-show in which range the source's budget ends.  Only that range is sorted.  So no
+of their keys, cut into ranges of keys and these into parts.  Running sums of the
+ranges' sizes show in which range the source's budget ends, and those of its parts
+in which part.  Only that part is sorted: one in 16 million of the source.  So no
 text is shuffled by source, however much one source holds.
 """
 
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from velotrail.llm.columns import WORD, saved
 
-# Ranges of keys per source: bits of the key that name the range.
+# Ranges of keys per source, and parts of each range: bits of the key that name them.
 RANGE_BITS = 12
+PART_BITS = 12
 # Sources that may be broadcast to the documents; more are joined by a shuffle.
 BROADCAST_SOURCES = 100_000
 
@@ -49,6 +51,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return levelled.select("source", "source_size", F.least("room", F.coalesce(fits, F.lit(float("inf"))) * F.col("weight")).alias("target"))
 
 
+def _place_of_end(sizes: DataFrame, place: str) -> DataFrame:
+    """Where each source's ``rest`` words end: one of its places, and the words to take there as its new ``rest``.
+
+    ``sizes`` has a row for each of a source's places, with its ``size`` and the source's budget.
+    """
+    before = F.sum("size").over(Window.partitionBy("name").orderBy(place)) - F.col("size")
+    reached = F.max(F.when(F.col("before") <= F.col("rest"), F.struct(F.col(place), "before"))).alias("end")
+    budget = ["name", "source_size", "target", "whole"]
+    return sizes.withColumn("before", before).groupBy(*budget, "rest").agg(reached).select(
+        *budget, F.col("end").getField(place).alias(f"last_{place}"), (F.col("rest") - F.col("end.before")).alias("rest"))
+
+
 def mixed(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text", *,
           weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_times: float = 2.0) -> DataFrame:
     """(doc, size, source_size, target, whole_times, more_words) for each row of ``docs``.
@@ -62,29 +76,28 @@ def mixed(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text:
     """
     key = F.xxhash64(F.lit("mix"), F.col(doc_id))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.col(source).alias("source"), key.alias("key"),
-                       F.shiftrightunsigned(key, 64 - RANGE_BITS).alias("range"), F.col(text).alias("text"))
-    ranges = saved(rows.groupBy("source", "range").agg(F.sum(word_count("text")).alias("size")))
-    targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_times)
+                       F.shiftrightunsigned(key, 64 - RANGE_BITS - PART_BITS).alias("part"), F.col(text).alias("text"))
+    parts = saved(rows.groupBy("source", "part").agg(F.sum(word_count("text")).alias("size")))
+    parts = parts.withColumn("range", F.shiftright("part", PART_BITS))
+    targets = source_targets(parts.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_times)
     goal = F.round("target").cast("long")
     budgets = targets.select(F.col("source").alias("name"), "source_size", "target",
                              F.when(F.col("source_size") > 0, F.floor(goal / F.col("source_size"))).otherwise(1).alias("whole"),
                              F.when(F.col("source_size") > 0, goal % F.col("source_size")).otherwise(0).alias("rest"))
-    before = F.sum("size").over(Window.partitionBy("source").orderBy("range")) - F.col("size")
-    ends = (ranges.withColumn("before", before).join(budgets, F.col("source").eqNullSafe(F.col("name")))
-            .groupBy("name", "source_size", "target", "whole", "rest")
-            .agg(F.max(F.when(F.col("before") <= F.col("rest"), F.struct("range", "before"))).alias("end")))
-    ends = saved(ends.select("name", "source_size", "target", "whole", F.col("end.range").alias("last_range"),
-                             (F.col("rest") - F.col("end.before")).alias("left")))
+    same_source = F.col("source").eqNullSafe(F.col("name"))
+    ranges = parts.groupBy("source", "range").agg(F.sum("size").alias("size"))
+    in_range = _place_of_end(ranges.join(budgets, same_source), "range")
+    ends = saved(_place_of_end(parts.join(in_range, same_source & (F.col("range") == F.col("last_range"))), "part"))
     if ends.count() <= BROADCAST_SOURCES:
         ends = F.broadcast(ends)
-    placed = rows.join(ends, F.col("source").eqNullSafe(F.col("name")))
+    placed = rows.join(ends, same_source)
     sized = placed.withColumn("size", word_count("text"))
     result = [F.col(c) for c in ("doc", "size", "source_size", "target")] + [F.col("whole").cast("int").alias("whole_times")]
-    outside = sized.where("range <> last_range").select(
-        *result, F.when(F.col("range") < F.col("last_range"), F.col("size")).otherwise(0).alias("more_words"))
+    outside = sized.where("part <> last_part").select(
+        *result, F.when(F.col("part") < F.col("last_part"), F.col("size")).otherwise(0).alias("more_words"))
     earlier = F.sum("size").over(Window.partitionBy("source").orderBy("key", "size", F.monotonically_increasing_id())) - F.col("size")
-    inside = sized.where("range = last_range").withColumn("earlier", earlier).select(
-        *result, F.greatest(F.lit(0), F.least("size", F.col("left") - F.col("earlier"))).alias("more_words"))
+    inside = sized.where("part = last_part").withColumn("earlier", earlier).select(
+        *result, F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("earlier"))).alias("more_words"))
     return outside.union(inside)
 
 
