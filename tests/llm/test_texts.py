@@ -117,4 +117,17 @@ def test_share_of_good_text(share):
     random_ = np.random.default_rng(9)
     good = random_.normal(0, 1, (4000, quality_classifier.N_MEASURES))
     mixed = random_.normal(0, 1, (4000, quality_classifier.N_MEASURES)) + 3 * (random_.random(4000) > share)[:, None]
-    assert abs(quality_classifier.estimated_share(good, mixed) - share) < 0.08
+    test = quality_classifier.ShareTest.learned(good, mixed)
+    documents = np.bincount(test.reached(mixed), minlength=len(test.cutoffs) + 1)
+    assert abs(test.share(documents) - share) < 0.08
+
+
+def test_share_is_counted_over_all_documents(spark, documents):
+    """The model learns from few rows, in which there is as much good text as bad; the table has more."""
+    pick = random.Random(13)
+    good, bad = [sentence(pick, 30) for _ in range(900)], ["### " * 20 + sentence(pick, 5) for _ in range(100)]
+    seen = np.array([quality_classifier.measures(t.encode()) for t in good[:200] + bad])
+    test = quality_classifier.ShareTest.learned(seen[:100], seen[100:])  # 100 good ones, and 100 of either kind
+    docs = documents(good + bad)
+    shares = [quality_classifier.good_share(docs.repartition(n), test) for n in (1, 7)]
+    assert shares[0] == shares[1] and abs(shares[0] - 0.9) < 0.05

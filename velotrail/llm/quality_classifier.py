@@ -86,33 +86,47 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
 
-def estimated_share(trusted: np.ndarray, unlabelled: np.ndarray, *, error: float = 0.1, seed: int = 3) -> float:
-    """The share of good documents among the unlabelled ones.
-
-    A model learns to tell trusted from unlabelled text on one half of the
-    rows.  On the other half, each top part by its score is a test: were all
-    unlabelled documents there good, the part's sizes in both sets would give the
-    share.  So the least ratio counts, at the cutoff where it is surest.
+@dataclass
+class ShareTest:
+    """Tells trusted from unlabelled text, to find the share of good documents in a table.
+
+    The model learns on one half of the sampled rows.  The other half's trusted
+    documents give the ``cutoffs``.  Each top part by the score is a test: were all documents
+    there good, the part's sizes among the trusted ones and in the table would give the
+    share.  So the least ratio counts, at the cutoff where it is surest.  The unlabelled rows that
+    the model learned from score too low, and are left out of the table's counts.
     """
-    x, known = np.concatenate([trusted[::2], unlabelled[::2]]), np.repeat([1.0, 0.0], [len(trusted[::2]), len(unlabelled[::2])])
-    weight = np.where(known == 1, 0.5 / len(trusted[::2]), 0.5 / len(unlabelled[::2]))
-    model = _new_model(x, seed)
-    _descend(model, x, lambda z: weight * (_sigmoid(z) - known), 300)
-    good, mixed = (np.sort(model.margins(model.standard(rows[1::2]))[0]) for rows in (trusted, unlabelled))
-    above_good = 1 - np.arange(len(good)) / len(good)
-    above_mixed = 1 - np.searchsorted(mixed, good) / len(mixed)
-    slack = np.sqrt(np.log(4 / error) / 2 / len(good)) + np.sqrt(np.log(4 / error) / 2 / len(mixed))
-    best = ((above_mixed + slack) / above_good).argmin()
-    return float(np.clip(above_mixed[best] / above_good[best], 0.01, 0.99))
-
-
-def fit(trusted: np.ndarray, unlabelled: np.ndarray, *, steps: int = 800, seed: int = 5) -> Model:
-    """Minimise the non-negative unbiased risk, with the sigmoid loss."""
-    if len(trusted) < 4 or len(unlabelled) < 4:
-        nothing = _new_model(np.zeros((1, N_MEASURES)), seed)
-        nothing.layers[2][:] = 0
-        return nothing
-    share = estimated_share(trusted, unlabelled)
+
+    model: Model
+    cutoffs: np.ndarray
+    learned_from: np.ndarray
+
+    @classmethod
+    def learned(cls, trusted: np.ndarray, unlabelled: np.ndarray, seed: int = 3) -> ShareTest:
+        x, known = np.concatenate([trusted[::2], unlabelled[::2]]), np.repeat([1.0, 0.0], [len(trusted[::2]), len(unlabelled[::2])])
+        weight = np.where(known == 1, 0.5 / len(trusted[::2]), 0.5 / len(unlabelled[::2]))
+        model = _new_model(x, seed)
+        _descend(model, x, lambda z: weight * (_sigmoid(z) - known), 300)
+        return cls(model, np.sort(model.margins(model.standard(trusted[1::2]))[0]), unlabelled[::2])
+
+    def reached(self, rows: np.ndarray) -> np.ndarray:
+        """How many of the cutoffs each row reaches."""
+        return np.searchsorted(self.cutoffs, self.model.margins(self.model.standard(rows))[0], side="right")
+
+    def share(self, documents: np.ndarray, error: float = 0.1) -> float:
+        """The share, from how many documents of the table reach just 0, 1, ... cutoffs."""
+        n = len(self.cutoffs)
+        documents = np.maximum(documents - np.bincount(self.reached(self.learned_from), minlength=n + 1), 0)
+        total = max(documents.sum(), 1)
+        above_good = 1 - np.arange(n) / n
+        above_mixed = documents[::-1].cumsum()[::-1][1:] / total
+        slack = np.sqrt(np.log(4 / error) / 2 / n) + np.sqrt(np.log(4 / error) / 2 / total)
+        best = ((above_mixed + slack) / above_good).argmin()
+        return float(np.clip(above_mixed[best] / above_good[best], 0.01, 0.99))
+
+
+def fit(trusted: np.ndarray, unlabelled: np.ndarray, share: float, *, steps: int = 800, seed: int = 5) -> Model:
+    """Minimise the non-negative unbiased risk, with the sigmoid loss; ``share`` of the unlabelled text is good."""
     x, n = np.concatenate([trusted, unlabelled]), len(trusted)
     model = _new_model(x, seed)
 
@@ -135,8 +149,9 @@ def train(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
           most_rows: int = TRAINING_ROWS) -> Model:
     """Learn from ``trusted`` (doc_id of good documents) and from ``docs`` as they are.
 
-    Of either, at most ``most_rows`` documents are taken, picked by hash.  Tasks
-    measure their whole texts, and only the measures come to the driver.
+    Of either, the model sees at most ``most_rows`` documents, picked by hash.  Tasks
+    measure their whole texts, and only the measures come to the driver.  The share of
+    good text is taken from the scores of all ``docs``, which Spark counts.
     """
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
 
@@ -156,7 +171,29 @@ def train(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
              .mapInArrow(measured, "trusted boolean, measures array<double>, picked string").orderBy("picked", "trusted").toArrow())
     rows = table["measures"].combine_chunks().flatten().to_numpy().reshape(-1, N_MEASURES)
     is_trusted = table["trusted"].to_numpy()
-    return fit(rows[is_trusted], rows[~is_trusted])
+    good, mixed = rows[is_trusted], rows[~is_trusted]
+    if len(good) < 4 or len(mixed) < 4:
+        nothing = _new_model(np.zeros((1, N_MEASURES)), 0)
+        nothing.layers[2][:] = 0
+        return nothing
+    return fit(good, mixed, good_share(own, ShareTest.learned(good, mixed)))
+
+
+def good_share(docs: DataFrame, test: ShareTest) -> float:
+    """The share of good documents among all ``docs`` (with a column ``text``)."""
+
+    def counted(batches):
+        documents = np.zeros(len(test.cutoffs) + 1, dtype=np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                np.add.at(documents, test.reached(np.array([measures(t) for t in utf8(batch.column(0))])), 1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(documents), pa.int32()), pa.array(documents[documents > 0])], ["reached", "n"])
+
+    # At most one row per cutoff.
+    counts = docs.select("text").mapInArrow(counted, "reached int, n long").groupBy("reached").agg(F.sum("n").alias("n")).toArrow()
+    documents = np.zeros(len(test.cutoffs) + 1, dtype=np.int64)
+    documents[counts["reached"].to_numpy()] = counts["n"].to_numpy()
+    return test.share(documents)
 
 
 def with_quality(docs: DataFrame, model: Model, text: str = "text", name: str = "quality_score") -> DataFrame:
