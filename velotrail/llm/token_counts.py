@@ -42,6 +42,8 @@ class Coder:
             start = end
         return tokens + self.split.encode_ordinary(text[start:])
 
+    encode_ordinary = encode  # the name it has in tiktoken's encodings
+
 
 @lru_cache(maxsize=2)
 def encoding(ranks: bytes) -> tuple[Coder, np.ndarray]:

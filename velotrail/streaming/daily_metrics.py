@@ -48,6 +48,8 @@ HELD_TYPE = ("kafka_partition int, kafka_offset long, arrival_ts timestamp, even
 MOST_HELD_FOLDERS = 20
 # Stands for the latest arrival of a folder whose trips are in a merged one.
 MERGED = -(1 << 62)
+# The batches whose held-back trips this process wrote, by folder: also a handler that goes on with the work of another may delete them.
+_HOLDING: dict[str, set[int]] = {}
 
 
 def decoded_record_stream(stream: DataFrame, topic: str = "Topic1") -> DataFrame:
@@ -102,7 +104,6 @@ class DailyMetricsBatches:
     partitions: int | None = None
     idle_seconds: float | None = None
     _states: list[int] = field(default_factory=list)  # batches whose state this run wrote
-    _holding: set[int] = field(default_factory=set)  # and those that left trips held back
 
     @property
     def state_path(self) -> str:
@@ -159,13 +160,14 @@ class DailyMetricsBatches:
             latest = waiting.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
             if latest is not None:
                 write_batch(waiting, self.held_path, batch_id)
-                self._holding.add(batch_id)
+                _HOLDING.setdefault(self.held_path, set()).add(batch_id)
                 left[batch_id] = latest
             self._count(counted if now is not None else None, state, now, left, self.state_path, batch_id, 2 * batch_id)
             self._forget_before(spark, batch_id)
-            for done in self._holding & (state.held.keys() - held.keys()):  # a replay of this batch does not read them either
+            own = _HOLDING.get(self.held_path, set())
+            for done in own & (state.held.keys() - held.keys()):  # a replay of this batch does not read them either
                 delete_batch(spark, self.held_path, done)
-                self._holding.remove(done)
+                own.remove(done)
         finally:
             decoded.unpersist()
 
