@@ -163,6 +163,19 @@ def test_many_folders_of_held_trips_are_merged(spark, monkeypatch):
     assert sorted(tuple(r) for r in results) == [(f"2024-01-{d:02}", 2) for d in range(1, 6)]
 
 
+def test_small_batches_write_few_files(spark):
+    folder, work = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = [_event(i, "2024-03-04 08:00:00", "2024-01-01 08:00:00" if i % 2 else " ") for i in range(100)]
+    spark.createDataFrame(records, EXPORT_SCHEMA).write.mode("append").parquet(folder)
+    clean_trips.start_clean_trips_stream(exported_records_stream(spark, folder), f"{work}/trips", f"{work}/quarantine", f"{work}/clean",
+                                         trigger={"availableNow": True}).awaitTermination()
+    jobs.run_daily_metrics_stream(spark, exported_records_stream(spark, folder), work_dir=work, finished=False)
+    for table, rows in (("trips", 50), ("quarantine", 50), ("held", 50)):
+        batch = f"{work}/{table}/batch_id=0"
+        assert len([name for name in os.listdir(batch) if name.endswith(".parquet")]) == 1
+        assert spark.read.parquet(batch).count() == rows
+
+
 def test_offsets_seen_are_few_ranges(spark):
     offsets = spark.range(300_000).selectExpr("cast(id % 2 AS int) AS kafka_partition", "id div 2 AS kafka_offset", "timestamp_micros(id) AS arrival_ts")
     seen = arrivals.seen_ranges(offsets.where("kafka_offset < 70000 OR kafka_offset > 100000")).persist()

@@ -17,7 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velotrail.operators.decode import TRIP_COLUMNS, rejects_of, trips_of
 from velotrail.streaming.arrivals import SEEN_TYPE, seen_ranges, unseen
-from velotrail.streaming.batch_state import delete_batch, read_previous, without_no_data_batches, write_batch
+from velotrail.streaming.batch_state import (
+    SIZED_PARTITIONS, delete_batch, read_previous, session_settings, without_no_data_batches, write_batch,
+)
 from velotrail.streaming.daily_metrics import decoded_record_stream
 from velotrail.streaming.merged_batches import GrowingTable, RowsOfBatches, read_batches
 
@@ -63,7 +65,7 @@ def start_clean_trips_stream(records: DataFrame, trips_path: str, quarantine_pat
     """
     handler = CleanTripsBatches(GrowingTable(trips_path, TRIPS_SCHEMA, keep_seconds), GrowingTable(quarantine_path, QUARANTINE_SCHEMA, keep_seconds),
                                 f"{checkpoint}/seen" if exported else None)
-    with without_no_data_batches(records.sparkSession):
+    with without_no_data_batches(records.sparkSession), session_settings(records.sparkSession, SIZED_PARTITIONS):
         return (decoded_record_stream(records, topic).writeStream
                 .foreachBatch(handler)
                 .option("checkpointLocation", checkpoint)

@@ -35,7 +35,8 @@ from velotrail.operators.decode import classify_records, trips_of
 from velotrail.sources.topics import RECORD_KEY, write_keyed_records
 from velotrail.streaming.arrivals import SEEN_TYPE, frontier, latest_arrivals, seen_ranges, unseen
 from velotrail.streaming.batch_state import (
-    batch_path, delete_batch, empty, newest_batch, read_all, read_previous, without_no_data_batches, write_batch,
+    SIZED_PARTITIONS, batch_path, delete_batch, empty, newest_batch, read_all, read_previous, session_settings, without_no_data_batches,
+    write_batch,
 )
 
 METRICS = ("avg_duration", "trip_count", "top_start_station", "top3_stations")
@@ -293,7 +294,7 @@ def run_over_finished_log(decoded: DataFrame, handler: DailyMetricsBatches, chec
 
 
 def start_batches(decoded: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    with without_no_data_batches(decoded.sparkSession):
+    with without_no_data_batches(decoded.sparkSession), session_settings(decoded.sparkSession, SIZED_PARTITIONS):
         return (decoded.writeStream
                 .foreachBatch(handler)
                 .option("checkpointLocation", checkpoint)
